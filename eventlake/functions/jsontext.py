@@ -2,16 +2,17 @@
 
 A record or raw line is accepted only when it is exactly one standard JSON
 value. Spark has no strict validator, so the test is built from
-``json_array_length``, which parses with Jackson's standard (strict) features:
+``json_array_length``, which parses with Jackson:
 
 * ``[t]`` must parse as an array of exactly one element, and
 * ``[t,0]`` must parse as an array of exactly two elements.
 
 The second probe rejects text such as ``{"a":1}]`` or ``1],[2`` whose first
-array closes early and leaves trailing characters behind. Jackson tolerates
-raw control characters inside strings, which standard JSON forbids, so those
-are rejected with a possessive (linear-time) regular expression that only runs
-when the text holds a control character at all.
+array closes early and leaves trailing characters behind. Spark's parser also
+tolerates single-quoted strings and raw control characters inside strings,
+which standard JSON forbids; both are rejected with a possessive (linear-time)
+regular expression that only runs when the text holds a quote or a control
+character at all.
 """
 
 from pyspark.sql import Column
@@ -23,11 +24,13 @@ EVENT_FIELDS = ["event_id", "event_type", "user_id", "timestamp", "device", "loc
 
 EVENT_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in EVENT_FIELDS])
 
-_CONTROL_CHAR = r"[\x00-\x1f]"
-# A string literal that still holds a raw control character, reached by
-# skipping text outside strings and complete, control-free string literals.
-_CONTROL_IN_STRING = (
-    r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+"(?:[^"\\\x00-\x1f]++|\\.)*+[\x00-\x1f]'
+_SUSPECT = r"['\x00-\x1f]"
+# Skipping text outside strings and complete, control-free double-quoted
+# strings, reach either a single quote outside any string or a string literal
+# that still holds a raw control character.
+_NON_STANDARD = (
+    r"""^(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+"""
+    r"""(?:'|"(?:[^"\\\x00-\x1f]++|\\.)*+[\x00-\x1f])"""
 )
 _JSON_WS_THEN_BRACE = r"^[ \t\n\r]*\{"
 
@@ -37,10 +40,8 @@ def is_single_json_value(text: Column) -> Column:
     arr1 = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     arr2 = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     parses = F.coalesce((arr1 == F.lit(1)) & (arr2 == F.lit(2)), F.lit(False))
-    control_in_string = F.when(text.rlike(_CONTROL_CHAR), text.rlike(_CONTROL_IN_STRING)).otherwise(
-        F.lit(False)
-    )
-    return parses & ~control_in_string
+    non_standard = F.when(text.rlike(_SUSPECT), text.rlike(_NON_STANDARD)).otherwise(F.lit(False))
+    return parses & ~non_standard
 
 
 def is_json_object(text: Column) -> Column:
