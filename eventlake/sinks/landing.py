@@ -18,11 +18,12 @@ LANDED = ["year", "month", "day", "batch_id"]
 _LANDED_PATH = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/batch_id=([^/]+)/[^/]+$"
 
 
-def land_payloads(landed: DataFrame, root: str, files_per_folder: int = 4) -> None:
+def land_payloads(landed: DataFrame, root: str, files_per_folder: int = 1) -> None:
     """Write ``payload`` text under year/month/day/batch_id folders, replacing only those folders.
 
-    Rows of one folder are spread over a few hash slices so a hot day is not
-    written by a single task.
+    A folder holds one day of one write batch, and a batch is bounded by the
+    batch size, so one writer per folder is enough; ``files_per_folder``
+    spreads folders of unbounded batches over several writers.
     """
     spread = F.pmod(F.xxhash64("payload"), F.lit(files_per_folder))
     (
