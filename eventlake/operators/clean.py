@@ -54,14 +54,20 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select("path", "line", text.alias("__text"), y.alias("year"), m.alias("month"), d.alias("day"))
     blank = is_blank(F.col("__text"))
     valid = ~blank & is_single_json_value(F.col("__text")) & is_json_object(F.col("__text"))
-    fields = F.when(valid, event_fields(F.col("__text")))
-    return staged.select(
+    # Flags first, then one parse per line in its own projection: the optimizer
+    # keeps a projection holding an expensive expression from being inlined into
+    # each of the seven field references.
+    flagged = staged.select("path", "line", *DAY, "__text", blank.alias("blank"), valid.alias("__valid"))
+    parsed = flagged.select(
+        "path", "line", *DAY, "blank", "__valid", F.when(F.col("__valid"), event_fields(F.col("__text"))).alias("__f")
+    )
+    return parsed.select(
         "path",
         "line",
         *DAY,
-        blank.alias("blank"),
-        (~blank & ~valid).alias("corrupt"),
-        *[fields.getField(name).alias(name) for name in EVENT_FIELDS],
+        "blank",
+        (~F.col("blank") & ~F.col("__valid")).alias("corrupt"),
+        *[F.col("__f").getField(name).alias(name) for name in EVENT_FIELDS],
     )
 
 

@@ -9,6 +9,22 @@ from eventlake.session import use_utc
 from eventlake.sources.tables import load_table
 
 
+# Event-level tables whose per-row work (JSON parsing, regular expressions) dominates.
+SPREAD_TABLES = {"topic_records", "raw_lines", "dlq_records", "load_samples"}
+
+
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives as fewer splits than the session has cores.
+
+    Large inputs are read as many splits and pass through untouched; a table
+    stored as one big row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Loads the lake's tables from one folder, with the session pinned to UTC."""
 
@@ -18,7 +34,10 @@ class Tables:
         self.dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.dir, name)
+        df = load_table(self.spark, self.dir, name)
+        if name in SPREAD_TABLES:
+            df = spread_if_undersplit(df)
+        return df
 
     def raw_lines_convertible(self) -> DataFrame:
         return convertible_lines(self.raw_lines, self.lake_objects)
