@@ -35,8 +35,33 @@ SELECT topic, partition, COUNT(*) AS records, MIN("offset") AS first_offset, MAX
 FROM g GROUP BY topic, partition
 """
 
+PRODUCER_METRICS_SQL = """
+WITH a AS (SELECT DISTINCT ON (side, batch_id, attempt) * FROM delivery_attempts WHERE side = 'producer'),
+b AS (
+  SELECT worker_id, batch_id, BOOL_OR(ok) AS sent, MAX(event_count) AS event_count,
+         COUNT(*) FILTER (WHERE dead_lettered) AS dead_letters
+  FROM a GROUP BY worker_id, batch_id)
+SELECT worker_id,
+       COALESCE(SUM(CASE WHEN sent THEN event_count END), 0)::BIGINT AS events_sent,
+       COUNT(*) FILTER (WHERE sent) AS batches_sent,
+       COUNT(*) FILTER (WHERE NOT sent) AS send_failures,
+       COALESCE(SUM(dead_letters), 0)::BIGINT AS dead_letter_sent
+FROM b GROUP BY ROLLUP (worker_id)
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, partition, committed_offset, committed_at FROM offset_commits),
+l AS (
+  SELECT *, LAG(committed_offset) OVER (PARTITION BY group_id, partition ORDER BY committed_at, committed_offset) AS previous_offset
+  FROM c)
+SELECT group_id, partition, committed_at, previous_offset, committed_offset, previous_offset - committed_offset AS rewind
+FROM l WHERE committed_offset < previous_offset
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "consumer_metrics": CONSUMER_METRICS_SQL,
     "retry_outcomes": RETRY_OUTCOMES_SQL,
     "offset_gap_audit": OFFSET_GAP_AUDIT_SQL,
+    "producer_metrics": PRODUCER_METRICS_SQL,
+    "commit_regressions": COMMIT_REGRESSIONS_SQL,
 }
