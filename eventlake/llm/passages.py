@@ -30,8 +30,9 @@ from pyspark.sql import types as T
 
 LENGTH = 50
 SAMPLE = 24
-CHUNK_BYTES = 8 << 20
-BUCKET_BYTES = 24 << 20
+#: Text in a chunk, and text whose ranks meet in a bucket. A chunk sends one row to each bucket that it has ranks for.
+CHUNK_BYTES = 4 << 20
+BUCKET_BYTES = 12 << 20
 SLICE = 1 << 18
 
 _U = np.uint64
@@ -158,12 +159,12 @@ def answer(asked: pa.Table) -> pa.Table:
         values = np.concatenate([np.frombuffer(r["values"], kind) for r in rows]) if kind else np.repeat([r["chunk"] for r in rows], sizes)
         ranks = np.concatenate(ranks)
         order = np.argsort(ranks, kind="stable")
-        sorted_ranks, sorted_values = ranks[order], values[order]
-        new = np.concatenate([[True], sorted_ranks[1:] != sorted_ranks[:-1]])
-        begins, group = np.flatnonzero(new), np.cumsum(new) - 1
-        lowest = np.minimum.reduceat(sorted_values, begins)[group]
+        ranks, values = ranks[order], values[order]
+        begins = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]]))
+        spread = lambda x: np.repeat(x, np.diff(begins, append=len(ranks)))
         yes = np.empty(len(ranks), bool)
-        yes[order] = lowest < sorted_values if step in (RUN_OWNER, WINDOW_OWNER) else lowest != np.maximum.reduceat(sorted_values, begins)[group]
+        lowest = np.minimum.reduceat(values, begins)
+        yes[order] = spread(lowest) < values if step in (RUN_OWNER, WINDOW_OWNER) else spread(lowest != np.maximum.reduceat(values, begins))
         for r, bits in zip(rows, np.split(yes, np.cumsum(sizes)[:-1])):
             out.append((r["chunk"], step, r["bucket"], np.packbits(bits).tobytes(), len(bits)))
     return _table(out, ANSWERED)
