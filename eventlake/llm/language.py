@@ -43,7 +43,7 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
     """One row of -1 and 1 for each of ``n`` classes: all distinct splits of up to 7 classes, well-spread random ones beyond."""
     if n <= 7:
         splits = np.arange(1, max(1, 1 << max(0, n - 1)))
-        return np.where(splits[None, :] >> np.arange(n)[:, None] & 1, 1, -1).reshape(n, -1)
+        return np.where(splits[None, :] >> np.arange(n)[:, None] & 1, 1, -1)
     tries = np.where(np.random.default_rng(seed).random((200, n, 63)) < 0.5, -1, 1)
     agree = np.einsum("tib,tjb->tij", tries, tries) - 63 * np.eye(n, dtype=int)
     return tries[agree.max(axis=(1, 2)).argmin()]
