@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal or scientific notation, optionally signed; no hex floats,
 # no type suffixes, no thousands separators, no NaN or Infinity.
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 MONEY = "decimal(18,2)"
 
@@ -17,5 +17,5 @@ def parse_amount(text: Column) -> Column:
 
 
 def money(amount: Column) -> Column:
-    """A double amount taken at two decimals, for exact sums."""
-    return amount.cast(MONEY)
+    """A double amount taken at two decimals, for exact sums; null if too large to be an amount of money."""
+    return amount.try_cast(MONEY)

@@ -9,7 +9,7 @@ kept. Calendar validity (no 30 February, no hour 24) comes from ``try_cast``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?)?(?:Z|[+-]\d{2}:\d{2})?$"
+_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?)?(?:Z|[+-]\d{2}:\d{2})?\z"
 _DATE_PREFIX = r"^(\d{4})-(\d{2})-(\d{2})"
 
 

@@ -42,31 +42,32 @@ class CompactionRun:
     lines: int
 
 
-def ledger_days(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
-    """Days recorded as finished by earlier runs, with the time they were written."""
-    try:
-        ledger = spark.read.parquet(ledger_dir)
-    except Exception:  # no ledger yet: nothing finished by this job
-        return None
-    return ledger.groupBy(*DAY).agg(F.max("processed_at").alias("processed_at"))
+def ledger_files(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
+    """Files converted by earlier runs, one row each, with their day."""
+    return spark.read.parquet(ledger_dir) if _exists(spark, ledger_dir) else None
+
 
+def days_to_write(objects: DataFrame, ledger: DataFrame | None, mode: str) -> DataFrame:
+    """Days to (re)write, with their convertible files.
 
-def days_to_write(objects: DataFrame, done: DataFrame | None, mode: str) -> DataFrame:
-    """Days to (re)write, with their convertible files."""
+    On a day in the ledger, a file is late if the ledger lacks it, whatever its date. Other finished days are known
+    from the listing only, so there a file is late if it changed after the output was written.
+    """
     files = convertible_files(objects)
-    finished = finished_days(objects)
-    if done is not None:
-        finished = finished.unionByName(done).groupBy(*DAY).agg(F.max("processed_at").alias("processed_at"))
+    listed = finished_days(objects)
+    finished = listed
+    if ledger is not None:
+        converted_days = ledger.select(*DAY).distinct()
+        listed = listed.join(converted_days, DAY, "left_anti")
+        finished = listed.select(*DAY).unionByName(converted_days)
     fresh = files.join(F.broadcast(finished.select(*DAY)), DAY, "left_anti").select(*DAY).distinct()
     if mode == SKIP_EXISTING:
         chosen = fresh
     elif mode == REFRESH:
-        late = (
-            files.join(F.broadcast(finished), DAY)
-            .filter(F.col("modified_at") > F.col("processed_at"))
-            .select(*DAY)
-            .distinct()
-        )
+        late = files.join(F.broadcast(listed), DAY).filter(F.col("modified_at") > F.col("processed_at")).select(*DAY)
+        if ledger is not None:
+            missed = files.join(F.broadcast(converted_days), DAY, "left_semi").join(ledger.select("path"), "path", "left_anti")
+            late = late.unionByName(missed.select(*DAY))
         chosen = fresh.unionByName(late).distinct()
     else:
         raise ValueError(f"unknown mode {mode!r}")
@@ -83,7 +84,7 @@ def compact_raw_zone(
 ) -> CompactionRun:
     """Convert pending (and in refresh mode, late) raw days into cleaned Parquet."""
     skipped = select_convertible(objects).filter(~F.col("convertible")).select("path", "skip_reason")
-    todo = days_to_write(objects, ledger_days(spark, ledger_dir), mode).persist()
+    todo = days_to_write(objects, ledger_files(spark, ledger_dir), mode).persist()
     try:
         plan = todo.agg(F.count(F.lit(1)).alias("files"), F.countDistinct(*DAY).alias("days")).first()
         n_files, n_days = int(plan["files"]), int(plan["days"])
@@ -91,6 +92,8 @@ def compact_raw_zone(
             empty = read_processed(spark, processed_root) if _exists(spark, processed_root) else None
             written = empty.limit(0) if empty is not None else spark.createDataFrame([], PROCESSED_SCHEMA)
             return CompactionRun(written, skipped, 0, 0, 0, 0)
+        # One row per calendar day, held here: the ledger that todo is derived from changes below.
+        days = spark.createDataFrame(todo.select(*DAY).distinct().collect(), todo.select(*DAY).schema)
         obs = Observation("compaction")
         todo_lines = lines.join(todo.select("path"), "path", "left_semi")
         raw = read_raw_events(todo_lines).observe(
@@ -98,14 +101,10 @@ def compact_raw_zone(
         )
         write_processed(clean_events(raw).select(*PROCESSED_SCHEMA.fieldNames()), processed_root)
         metrics = obs.get
-        ledger = todo.groupBy(*DAY).agg(
-            F.sort_array(F.collect_list("path")).alias("input_files"),
-            F.current_timestamp().alias("processed_at"),
-        )
+        ledger = todo.select(*DAY, "path", F.current_timestamp().alias("processed_at"))
         ledger.write.mode("append").parquet(ledger_dir)
-        written = read_processed(spark, processed_root).join(
-            F.broadcast(todo.select(*DAY).distinct()), DAY, "left_semi"
-        )
+        processed = read_processed(spark, processed_root)
+        written = processed.join(F.broadcast(days), DAY, "left_semi").select(*processed.columns)
         return CompactionRun(
             written, skipped, n_days, n_files, int(metrics.get("corrupt", 0)), int(metrics.get("lines", 0))
         )

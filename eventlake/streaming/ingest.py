@@ -18,7 +18,7 @@ writes are retried three times and then dead-lettered (:mod:`retry`).
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -83,8 +83,13 @@ class IngestLayout:
         return f"{self.root}/_checkpoint"
 
 
-def stream_tag(checkpoint: str) -> str:
-    return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
+def stream_tag(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream and keeps in its checkpoint: the same after a restart, another for a new checkpoint.
+
+    A new checkpoint at an old path starts again at epoch 0, and must not replace what the stream before it landed.
+    """
+    metadata = spark.read.text(f"{checkpoint}/metadata").first()[0]
+    return json.loads(metadata)["id"].replace("-", "")
 
 
 def _overwrite_batch(df: DataFrame, path: str) -> None:
@@ -101,7 +106,7 @@ def ingest_batch(
     fail_write: Callable[[int, int], None] | None = None,
 ) -> None:
     """Decode, classify and write one micro-batch (the body of ``foreachBatch``)."""
-    batch_id = f"{stream_tag(layout.checkpoint)}-{epoch:010d}"
+    batch_id = f"{stream_tag(spark, layout.checkpoint)}-{epoch:010d}"
     decided = with_landing_decision(batch).withColumn("batch_id", F.lit(batch_id)).persist()
     try:
         counts = {r["reason"]: r["n"] for r in decided.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -26,6 +26,39 @@ def test_refresh_includes_late_days(spark, sf001, scratch):
     assert set(refresh.collect()) == set(skip.collect()) | set(late.select("year", "month", "day").collect())
 
 
+def test_refresh_picks_up_a_file_that_the_first_run_did_not_list(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    pending = compaction.days_to_write(t.lake_objects, None, compaction.SKIP_EXISTING)
+    day = pending.groupBy(*compaction.DAY).count().where("count > 1").orderBy(*compaction.DAY).first()
+    same_day = " and ".join(f"{c} = '{day[c]}'" for c in compaction.DAY)
+    missed = pending.where(same_day).orderBy("path").first().path
+    run = lambda objects: compaction.compact_raw_zone(spark, t.raw_lines, objects, f"{scratch}/p", f"{scratch}/l", compaction.REFRESH)
+    run(t.lake_objects.where(F.col("path") != missed))
+    second = run(t.lake_objects)
+    assert second.days == 1 and second.written.where(same_day).count() == second.written.count() > 0
+    assert second.written.columns == compaction.PROCESSED_SCHEMA.fieldNames()
+    assert run(t.lake_objects).days == 0
+
+
+def test_new_checkpoint_does_not_replace_landed_data(spark, sf001, scratch):
+    records = Tables(spark, sf001).topic_records
+    whole = ingest.IngestLayout(f"{scratch}/lake")
+    publish_records(records.where("offset % 40 = 0"), f"{scratch}/first", 1000)
+    assert ingest.run_ingest(lambda: read_topic_stream(spark, f"{scratch}/first"), whole)
+    before = ingest.read_landed_index(spark, whole).count()
+
+    class Reset(ingest.IngestLayout):
+        """The same lake with an empty checkpoint, as after its loss."""
+
+        checkpoint = f"{scratch}/new-checkpoint"
+
+    publish_records(records.where("offset % 40 = 1"), f"{scratch}/second", 1000)
+    assert ingest.run_ingest(lambda: read_topic_stream(spark, f"{scratch}/second"), Reset(f"{scratch}/lake"))
+    after = ingest.read_landed_index(spark, whole)
+    assert after.where("offset % 40 = 0").count() == before and after.count() > before
+    assert landing.read_landed(spark, whole.raw).count() == after.count()
+
+
 def test_landing_twice_equals_once(spark, sf001, scratch):
     records = Tables(spark, sf001).topic_records
     landed = with_landing_decision(records).filter("reason is null").withColumn("batch_id", F.lit("b1"))
