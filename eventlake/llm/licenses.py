@@ -59,15 +59,21 @@ class Matcher:
     def __init__(self, files_with: dict[str, int], n_files: int, min_cosine: float) -> None:
         self.files_with, self.n, self.min_cosine = files_with, n_files, min_cosine
         self.templates = [(name, self.vector(text)) for name, text in TEMPLATES]
-        # A text without any marker of a template is below the threshold: the words left are too small a part of it.
-        self.markers: set[str] = set()
-        for _, vector in self.templates:
-            rest = 1.0
-            for term, weight in sorted(vector.items(), key=lambda x: -x[1]):
-                if rest < min_cosine**2 * 0.99:
-                    break
-                rest -= weight**2
-                self.markers.add(max(term.split(), key=lambda w: self.weight(w)))
+        self.vocabulary = {word for _, vector in self.templates for term in vector for word in term.split()}
+        self.squares = [[(term.split(), w * w) for term, w in vector.items()] for _, vector in self.templates]
+        self.known: dict[frozenset[str], bool] = {}
+
+    def possible(self, words: frozenset[str]) -> bool:
+        """Can a text with just these template words be like enough? Its cosine is at most the length of what a template shares with it."""
+        return any(sum(w for term, w in squares if words.issuperset(term)) >= self.min_cosine**2 * 0.999 for squares in self.squares)
+
+    def worth_a_look(self, text: str) -> bool:
+        words = frozenset(self.vocabulary.intersection(TERM.findall(text)))
+        if words not in self.known:
+            if len(self.known) > 100_000:
+                self.known.clear()
+            self.known[words] = self.possible(words)
+        return self.known[words]
 
     def weight(self, term: str) -> float:
         return sum(log((self.n + 1) / (self.files_with.get(word, 0) + 1)) + 0.1 for word in term.split()) / (1 + term.count(" "))
@@ -84,10 +90,9 @@ class Matcher:
     def license(self, text: str | None) -> tuple[str | None, float]:
         """The licence whose template is most like a line, a paragraph or the whole of ``text``, if like enough."""
         lowered = (text or "").lower()
-        if not any(marker in lowered for marker in self.markers):
+        if not self.worth_a_look(lowered):
             return None, 0.0
-        marked = lambda part: any(marker in part for marker in self.markers)
-        parts = {part for part in (*lowered.split("\n"), *re.split(r"\n\s*\n", lowered), lowered) if marked(part)}
+        parts = {part for part in (*lowered.split("\n"), *re.split(r"\n\s*\n", lowered), lowered) if self.worth_a_look(part)}
         score, name = max((self.best(part) for part in parts), default=(0.0, ""))
         return (name, min(score, 1.0)) if score >= self.min_cosine else (None, min(score, 1.0))
 
