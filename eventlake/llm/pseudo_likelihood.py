@@ -24,7 +24,8 @@ REACH = 4
 MASK_EVERY = 16
 ROUNDS = 2
 BATCH = 1024
-BLOCK = 1 << 14
+#: Characters scored at once; their scores fit a core's cache.
+BLOCK = 1 << 11
 OFFSETS = (*range(-REACH, 0), *range(1, REACH + 1))
 PAD = SYMBOLS
 
@@ -51,38 +52,60 @@ class Network:
         n = new.inputs.size
         return cls(flat[:n].reshape(new.inputs.shape).astype(np.float32), flat[n:].reshape(new.outputs.shape).astype(np.float32))
 
-    def hidden(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        total = self.inputs[0][symbols[places + OFFSETS[0]]]
-        for table, offset in zip(self.inputs[1:], OFFSETS[1:]):
-            total += table[symbols[places + offset]]
-        return np.tanh(total)
-
-    def log_probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Of the symbol at each of ``places``, given those around it."""
-        scores = self.hidden(symbols, places) @ self.outputs[:-1] + self.outputs[-1]
-        own = scores[np.arange(len(places)), symbols[places]]
-        return own - np.log(np.exp(scores, out=scores).sum(1))
-
     def train(self, symbols: np.ndarray, places: np.ndarray, speed: list[np.ndarray], rate: float = 0.1) -> None:
         """One step of gradient ascent; ``speed`` keeps the running mean squares that scale the steps."""
-        hidden = self.hidden(symbols, places)
-        scores = hidden @ self.outputs[:-1] + self.outputs[-1]
-        wrong = np.exp(scores - scores.max(1, keepdims=True))
+        rows = np.arange(len(places))
+        around = symbols[places[:, None] + np.array(OFFSETS)] + np.arange(len(OFFSETS)) * (SYMBOLS + 1)
+        table = self.inputs.reshape(-1, HIDDEN)
+        hidden = table.take(around[:, 0], axis=0)
+        for column in around.T[1:]:
+            hidden += table.take(column, axis=0)
+        np.tanh(hidden, out=hidden)
+        wrong = hidden @ self.outputs[:-1] + self.outputs[-1]
+        wrong -= wrong.max(1, keepdims=True)
+        np.exp(wrong, out=wrong)
         wrong /= -wrong.sum(1, keepdims=True)
-        wrong[np.arange(len(places)), symbols[places]] += 1
+        wrong[rows, symbols[places]] += 1
         wrong /= len(places)
         back = wrong @ self.outputs[:-1].T * (1 - hidden**2)
-        slopes = np.empty_like(self.inputs), np.vstack([hidden.T @ wrong, wrong.sum(0)])
-        for i, offset in enumerate(OFFSETS):
-            around = np.zeros((len(places), SYMBOLS + 1), np.float32)
-            around[np.arange(len(places)), symbols[places + offset]] = 1
-            slopes[0][i] = around.T @ back
+        inputs, present = np.zeros_like(table), np.zeros((len(table), 128), np.float32)
+        for i in range(0, len(places), 128):  # a small table of which symbols are present stays in a core's cache
+            some = around[i : i + 128]
+            present[some, rows[: len(some), None]] = 1
+            inputs += present[:, : len(some)] @ back[i : i + 128]
+            present[some, rows[: len(some), None]] = 0
+        slopes = inputs.reshape(self.inputs.shape), np.vstack([hidden.T @ wrong, wrong.sum(0)])
         for weights, slope, square in zip((self.inputs, self.outputs), slopes, speed):
             square *= 0.99
             square += 0.01 * slope**2
             weights += rate * 0.1 * slope / (np.sqrt(square) + 1e-4)
 
 
+class Scorer:
+    """Log-probabilities under a trained network. The inputs of neighbouring places are summed beforehand for each pair of symbols."""
+
+    def __init__(self, network: Network) -> None:
+        first, second = network.inputs[::2, :, None], network.inputs[1::2, None]
+        self.pairs = (first + second).reshape(len(OFFSETS) // 2, -1, HIDDEN)
+        self.weights, self.bias = network.outputs[:-1], network.outputs[-1]
+
+    def log_probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Of the symbol at each of ``places``, given those around it."""
+        pair = symbols[:-1].astype(np.intp) * (SYMBOLS + 1) + symbols[1:]
+        found = np.empty(len(places), np.float32)
+        ones = np.ones(SYMBOLS, np.float32)
+        for i in range(0, len(places), BLOCK):
+            block = places[i : i + BLOCK]
+            hidden = self.pairs[0].take(pair[block + OFFSETS[0]], axis=0)
+            for table, offset in zip(self.pairs[1:], OFFSETS[2::2]):
+                hidden += table.take(pair[block + offset], axis=0)
+            scores = np.tanh(hidden, out=hidden) @ self.weights
+            scores += self.bias
+            own = scores[np.arange(len(block)), symbols[block]]
+            found[i : i + BLOCK] = own - np.log(np.exp(scores, out=scores) @ ones)
+        return found
+
+
 def characters(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
@@ -151,9 +174,9 @@ def score_documents(docs: DataFrame, network: Network, points: np.ndarray) -> Da
     Whole texts are scored. A null or empty text has no tokens, a sum of 0 and a null mean.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(network)
         for batch, symbols, places, starts in _encoded(batches, points, 1):
-            found = [network.log_probabilities(symbols, places[i : i + BLOCK]) for i in range(0, len(places), BLOCK)]
-            running = np.concatenate([[0.0], np.cumsum(np.concatenate(found or [np.zeros(0)]), dtype=np.float64)])
+            running = np.concatenate([[0.0], np.cumsum(scorer.log_probabilities(symbols, places), dtype=np.float64)])
             sums, n = np.diff(running[starts]), np.diff(starts)
             mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sums), mean], ["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
