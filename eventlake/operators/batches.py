@@ -12,6 +12,8 @@ partition that holds a large share of the topic is still ranked by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,8 +90,22 @@ def partition_by_key(records: DataFrame, partitions: int = 12) -> DataFrame:
     return numbered.select(*cols).unionByName(unkeyed.select(*cols))
 
 
-def encode_records(events: DataFrame) -> DataFrame:
-    """Keyed wire records: key = user id bytes, value = the seven fields as JSON with explicit nulls."""
+def route_records(records: DataFrame, partitions: int, time: str, order: Sequence[str]) -> DataFrame:
+    """Every record with the ``partition`` a keyed producer picks and its ``offset`` there, by ``time`` and then ``order``.
+
+    Records without a key are spread over all partitions by a hash of ``order``, so that reruns agree. Those without a
+    time come first.
+    """
+    spread = F.pmod(F.xxhash64(*order), F.lit(partitions)).cast("int")
+    routed = kafka_partition(records, "key", partitions, "new_partition")
+    routed = routed.withColumn("new_partition", F.coalesce("new_partition", spread))
+    hour = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / HOUR_MICROS)
+    numbered = blocked_positions(routed, ["new_partition"], F.coalesce(hour, F.lit(-(1 << 62))), [time, *order], "new_offset")
+    return numbered.drop("partition", "offset").withColumnsRenamed({"new_partition": "partition", "new_offset": "offset"})
+
+
+def encode_records(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keyed wire records: key = user id bytes, value = the seven fields as JSON with explicit nulls. ``keep`` names further columns."""
     body = F.struct(
         F.col("event_id"),
         F.col("event_type"),
@@ -103,4 +119,5 @@ def encode_records(events: DataFrame) -> DataFrame:
         "event_id",
         F.col("user_id").cast("binary").alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+        *keep,
     )

@@ -27,7 +27,7 @@ from eventlake.functions.numbers import parse_amount
 from eventlake.functions.paths import day_segments
 from eventlake.functions.text import is_blank, strip_ws
 from eventlake.functions.timeparse import parse_event_time as parse_time_text
-from eventlake.operators.lake import select_convertible
+from eventlake.operators.lake import is_convertible
 
 DAY = ["year", "month", "day"]
 STRIPPED = ["event_id", "event_type", "user_id", "device", "location"]
@@ -36,10 +36,9 @@ CLEAN_COLUMNS = ["event_id", "event_type", "user_id", "event_timestamp", "device
 RAW_COLUMNS = ["path", *DAY, *EVENT_FIELDS]
 
 
-def convertible_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """Raw lines of files the listing marks convertible (a semi join on the path)."""
-    paths = select_convertible(objects).filter("convertible").select("path")
-    return lines.join(paths, "path", "left_semi")
+def convertible_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines of convertible files. Their path alone tells, so the lake's listing is not read."""
+    return lines.filter(is_convertible(F.col("path")))
 
 
 def classify_raw_lines(lines: DataFrame) -> DataFrame:
@@ -54,12 +53,12 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select("path", "line", text.alias("__text"), y.alias("year"), m.alias("month"), d.alias("day"))
     blank = is_blank(F.col("__text"))
     valid = ~blank & is_single_json_value(F.col("__text")) & is_json_object(F.col("__text"))
-    # Flags first, then one parse per line in its own projection: the optimizer
-    # keeps a projection holding an expensive expression from being inlined into
-    # each of the seven field references.
+    # The optimizer copies the parse into every filter on a parsed field, but moves no filter below a generator
+    # that makes the field. So the parse sits in one that gives a single row, and each line is parsed once.
     flagged = staged.select("path", "line", *DAY, "__text", blank.alias("blank"), valid.alias("__valid"))
+    fields = F.when(F.col("__valid"), event_fields(F.col("__text")))
     parsed = flagged.select(
-        "path", "line", *DAY, "blank", "__valid", F.when(F.col("__valid"), event_fields(F.col("__text"))).alias("__f")
+        "path", "line", *DAY, "blank", F.inline(F.array(F.struct(F.col("__valid").alias("__valid"), fields.alias("__f"))))
     )
     return parsed.select(
         "path",

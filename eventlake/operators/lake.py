@@ -8,7 +8,7 @@ compared as the text written in the paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.paths import (
@@ -48,6 +48,11 @@ def with_processed_key(objects: DataFrame) -> DataFrame:
     )
 
 
+def is_convertible(path: Column) -> Column:
+    """Is this the path of a raw event file filed under a day?"""
+    return path.startswith(RAW_PREFIX) & is_event_file_name(path) & day_segments(path)[0].isNotNull()
+
+
 def select_convertible(objects: DataFrame) -> DataFrame:
     """Every listed path with ``convertible`` and, when skipped, a ``skip_reason``."""
     path = F.col("path")

@@ -40,7 +40,7 @@ class Tables:
         return df
 
     def raw_lines_convertible(self) -> DataFrame:
-        return convertible_lines(self.raw_lines, self.lake_objects)
+        return convertible_lines(self.raw_lines)
 
     def raw_events(self) -> DataFrame:
         return read_raw_events(self.raw_lines_convertible())

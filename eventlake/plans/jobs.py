@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.murmur2 import kafka_partition
 from eventlake.operators import batches, decode
 from eventlake.operators.lake import convertible_files
-from eventlake.operators.ordering import blocked_positions
 from eventlake.plans.common import Tables
 from eventlake.session import new_work_dir
 from eventlake.sinks import compaction, landing, merge, redrive, writers
@@ -114,40 +112,23 @@ def redrive_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.candidates
 
 
-def _routed(records: DataFrame, partitions: int) -> DataFrame:
-    """Records re-keyed onto ``partitions`` partitions and numbered in arrival order."""
-    routed = batches.partition_by_key(records, partitions).filter(F.col("new_partition").isNotNull())
-    return routed.join(records, ["topic", "partition", "offset"]).select(
-        "key",
-        "value",
-        F.col("topic"),
-        F.col("new_partition").alias("partition"),
-        F.col("new_offset").alias("offset"),
-        "timestamp",
-        "timestamp_type",
-    )
-
-
 def write_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the keyed records to a 12-partition topic (file transport) and read it back."""
+    """Publish all records to a 12-partition topic (file transport), routed by key in order of time, and read it back."""
     records = Tables(spark, tables_dir).topic_records
     out = new_work_dir(spark, "topic")
-    publish_records(_routed(records, 12), out)
+    publish_records(batches.route_records(records, 12, "timestamp", ["topic", "partition", "offset"]), out)
     return spark.read.parquet(out).select(*TOPIC_COLUMNS)
 
 
 def produce_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode cleaned raw-zone events keyed by user, route them, and publish in batches of 100 with retries.
+    """Encode cleaned raw-zone events keyed by user, route them in order of event time, and publish in batches of 100 with retries.
 
     The publish job is retried with the producer's waits and, if it still
     fails, every batch goes to the dead-letter folder instead.
     """
     events = Tables(spark, tables_dir).clean_events()
-    wire = batches.encode_records(events).filter(F.col("key").isNotNull())
-    routed = kafka_partition(wire, "key", 12, "partition")
-    numbered = blocked_positions(
-        routed, ["partition"], F.floor(F.xxhash64("event_id", "value") / F.lit(1 << 50)), ["event_id", "value"], "offset"
-    )
+    wire = batches.encode_records(events, keep=["event_timestamp"])
+    numbered = batches.route_records(wire, 12, "event_timestamp", ["event_id", "value"])
     records = numbered.select(
         "key",
         "value",

@@ -125,7 +125,7 @@ def write_mirrored(
                 write(cached, mirror)
                 statuses.append(MirrorStatus(mirror, "mirror", True, None))
             except Exception as exc:  # a mirror failure is reported, not raised
-                statuses.append(MirrorStatus(mirror, "mirror", False, str(exc).splitlines()[0][:500]))
+                statuses.append(MirrorStatus(mirror, "mirror", False, str(exc).strip() or type(exc).__name__))
         return statuses
     finally:
         cached.unpersist()

@@ -8,8 +8,8 @@ Each micro-batch is decoded and classified on the executors, then written by
 * rejects, with topic, partition, offset and reason, in their own table;
 * one metrics row per micro-batch.
 
-The batch id is ``<stream tag>-<epoch>``; the tag is derived from the
-checkpoint location, so a replayed epoch after a restart gets the same id and
+The batch id is ``<stream tag>-<epoch>``; the tag is the id that Spark keeps in the
+checkpoint, so a replayed epoch after a restart gets the same id and
 its dynamic-partition overwrite replaces its own earlier output instead of
 appending. The checkpoint commits an epoch only after ``foreachBatch``
 returns, so a stop at any point neither loses nor repeats records. Failed
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.operators.dead_letters import pack_batches
 from eventlake.operators.decode import RECORD_ID, with_landing_decision
 from eventlake.sinks.landing import land_payloads
 from eventlake.streaming.retry import RetryPolicy, consumer_policy, write_or_dead_letter
@@ -124,12 +125,9 @@ def ingest_batch(
             _overwrite_batch(rejects, layout.rejects)
 
         def dead_letter(error: str) -> None:
-            envelope = decided.filter(F.col("payload").isNotNull()).groupBy("batch_id").agg(
-                F.sort_array(F.collect_list(F.struct(*RECORD_ID, "payload"))).alias("items")
-            )
-            envelope.select(
+            pack_batches(decided.filter(F.col("payload").isNotNull()), ["batch_id", "topic", "partition"]).select(
                 "batch_id",
-                F.transform("items", lambda x: x.getField("payload")).alias("events"),
+                "events",
                 F.lit(error).alias("error"),
                 (F.unix_micros(F.current_timestamp()) / 1_000_000).alias("timestamp"),
                 F.lit("events").alias("original_topic"),

@@ -72,7 +72,7 @@ def write_or_dead_letter(
             write(attempt)
             ok = True
         except Exception as exc:  # each failed attempt is logged and retried
-            error = (str(exc).strip().splitlines() or [type(exc).__name__])[0][:1000]
+            error = str(exc).strip() or type(exc).__name__
         last = attempt == policy.attempts
         log.append(
             (policy.side, worker_id, batch_id, attempt, datetime.now(timezone.utc), int(event_count), ok,

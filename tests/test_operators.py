@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlake.operators import analytics, decode, load_test, offsets, topic_audit
+from eventlake.operators import analytics, batches, dead_letters, decode, load_test, offsets, topic_audit
 from eventlake.operators.ordering import blocked_positions, blocked_previous
 from eventlake.plans.common import Tables
 
@@ -156,3 +156,35 @@ def test_clean_edge_cases(spark):
     assert rows[("b", "PURCHASE")].amount is None and rows[("b", "PURCHASE")].event_timestamp is None
     assert rows[("d", "purchase")].amount is None
     assert rows[("e", "login")].year == "2026"
+
+
+def test_each_raw_line_is_parsed_once(spark, sf001):
+    plan = Tables(spark, sf001).clean_events()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and "Join" not in plan
+
+
+def test_routing_keeps_records_without_key_or_time(spark):
+    start = datetime(2024, 1, 1)
+    rows = [(i, None if i % 5 == 0 else bytearray(b"user%d" % (i % 7)), None if i % 11 == 0 else start + timedelta(minutes=37 * (i * 13 % 100))) for i in range(100)]
+    records = spark.createDataFrame(rows, "id int, key binary, time timestamp")
+    routed = batches.route_records(records, 4, "time", ["id"]).collect()
+    assert sorted(r.id for r in routed) == list(range(100))
+    for partition in range(4):
+        own = sorted((r for r in routed if r.partition == partition), key=lambda r: r.offset)
+        assert [r.offset for r in own] == list(range(len(own)))
+        assert [r.id for r in own] == [r.id for r in sorted(own, key=lambda r: (r.time or datetime.min, r.id))]
+    assert len({r.partition for r in routed if r.key is None}) > 1
+    assert len({(bytes(r.key), r.partition) for r in routed if r.key}) == 7
+
+
+def test_dead_letter_chunks_stay_under_the_limit(spark):
+    sizes = {0: [10, 20, 30], 1: [300, 300, 300, 300, 10, 10, 700, 10, 450, 450, 5], 2: [2000, 1, 1]}
+    rows = [(0, b, i, "x" * n) for b, batch in sizes.items() for i, n in enumerate(batch)]
+    rows += [(0, 3, i, '"' * 200) for i in range(6)]  # twice as long once escaped
+    packed = dead_letters.pack_batches(spark.createDataFrame(rows, "partition int, batch_no int, offset int, payload string"), ["partition", "batch_no"], 1000).collect()
+    for number in range(4):
+        chunks = sorted((r for r in packed if r.batch_no == number), key=lambda r: r.chunk)
+        assert [r.chunk for r in chunks] == list(range(len(chunks)))
+        assert [e for r in chunks for e in r.events] == [r[3] for r in rows if r[1] == number]
+        assert all(len(json.dumps(r.events, separators=(",", ":"))) <= 1000 or len(r.events) == 1 for r in chunks)
+        assert number != 0 or len(chunks) == 1
