@@ -8,10 +8,9 @@ Exact percentiles use the exclusive method (Python's ``statistics.quantiles``
 default). For cut ``i`` of ``q`` over sorted ``x[1..n]``: ``m = i(n+1)``,
 ``j = min(max(floor(m/q), 1), n-1)``, ``d = m - jq`` and the value is
 ``(x[j](q-d) + x[j+1]d)/q``. So ``10, 20, 30, 40, 50`` gives P95 = 57. Only
-``x[j]`` and ``x[j+1]`` are needed, and they are found without sorting a whole
-group in one task: a GK sketch (``percentile_approx``) brackets each wanted
-rank within a small fraction of ``n``, the rows below each bracket are
-counted, and only the rows inside it are ranked.
+``x[j]`` and ``x[j+1]`` are needed. Equal values are counted first, so ties cost
+one row, and the counts are summed up within blocks of neighbouring values and
+then over the blocks, so no task sorts a whole group.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 # Cuts (i of q) for the reported percentiles.
 CUTS = [(1, 2, "p50"), (19, 20, "p95"), (99, 100, "p99")]
 ACCURACY = 10_000
-BRACKET = 3.0 / ACCURACY
-SMALL_GROUP = 20_000
+# Latencies are ranked in blocks of 1/16 ms.
+BLOCKS_PER_UNIT = 16
 ROLES = ["producer", "consumer"]
 
 
@@ -42,66 +41,33 @@ def run_role_grid(runs: DataFrame) -> DataFrame:
 
 def exact_percentiles(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``keys, samples, p50, p95, p99`` by the exclusive method, per group present."""
-    fractions = [max(0.0, i / q - BRACKET) for i, q, _ in CUTS] + [min(1.0, i / q + BRACKET) for i, q, _ in CUTS]
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(value), fractions, ACCURACY).alias("approx"),
+    counts = values.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("equal"))
+    counts = counts.withColumn("block", F.floor(F.col("v") * BLOCKS_PER_UNIT))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy(*keys, "block").agg(F.sum("equal").alias("size")).select(
+        *keys, "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"), F.sum("size").over(group).alias("n")
     )
-    small = F.col("n") <= SMALL_GROUP
-    bounds = []
-    for k in range(len(CUTS)):
-        lo = F.when(small, F.lit(float("-inf"))).otherwise(F.col("approx")[k])
-        hi = F.when(small, F.lit(float("inf"))).otherwise(F.col("approx")[len(CUTS) + k])
-        bounds += [lo.alias(f"lo{k}"), hi.alias(f"hi{k}")]
-    brackets = stats.select(*keys, "n", *bounds)
-    joined = values.select(*keys, F.col(value).alias("v")).join(brackets, keys)
-
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(F.col("v") < F.col(f"lo{k}")).alias(f"below{k}") for k in range(len(CUTS))]
-    )
-    slices = None
-    for k in range(len(CUTS)):
-        part = joined.filter((F.col("v") >= F.col(f"lo{k}")) & (F.col("v") <= F.col(f"hi{k}"))).select(
-            *keys, F.lit(k).alias("k"), "v", "n"
-        )
-        slices = part if slices is None else slices.unionByName(part)
-    in_slice = Window.partitionBy(*keys, "k").orderBy("v")
-    ranked = slices.withColumn("rn", F.row_number().over(in_slice)).join(below, keys)
-
-    def wanted(k: int, i: int, q: int) -> tuple[Column, Column]:
-        m = F.lit(i) * (F.col("n") + 1)
-        j = F.least(F.greatest(F.floor(m / q), F.lit(1)), F.col("n") - 1)
-        return j, m
-
-    picked = None
-    for k, (i, q, _) in enumerate(CUTS):
-        j, m = wanted(k, i, q)
-        rank = F.col(f"below{k}") + F.col("rn")
-        part = (
-            ranked.filter(F.col("k") == k)
-            .withColumn("j", F.when(F.col("n") == 1, F.lit(1)).otherwise(j))
-            .withColumn("d", m - F.col("j") * q)
-            .withColumn("rank", rank)
-            .filter((F.col("rank") == F.col("j")) | (F.col("rank") == F.col("j") + 1))
-            .groupBy(*keys, "k", "n")
-            .agg(
-                F.max(F.when(F.col("rank") == F.col("j"), F.col("v"))).alias("xj"),
-                F.max(F.when(F.col("rank") == F.col("j") + 1, F.col("v"))).alias("xj1"),
-                F.first("d").alias("d"),
-            )
-            .withColumn(
-                "value",
-                F.when(F.col("n") == 1, F.col("xj")).otherwise(
-                    (F.col("xj") * (q - F.col("d")) + F.col("xj1") * F.col("d")) / q
-                ),
-            )
-        )
-        picked = part if picked is None else picked.unionByName(part)
-    result = picked.groupBy(*keys).agg(
-        F.max("n").alias("samples"),
-        *[F.max(F.when(F.col("k") == k, F.col("value"))).alias(name) for k, (_, _, name) in enumerate(CUTS)],
+    upto = Window.partitionBy(*keys, "block").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.sum("equal").over(upto)).join(blocks, [*keys, "block"])
+    ranked = ranked.withColumn("last", F.col("start") + F.col("upto"))
+
+    def place(i: int, q: int) -> Column:
+        return F.greatest(F.least(F.floor(i * (F.col("n") + 1) / q), F.col("n") - 1), F.lit(1))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("last") - F.col("equal") < rank) & (rank <= F.col("last")), F.col("v")))
+
+    found = ranked.groupBy(*keys, "n").agg(
+        *[at(place(i, q) + k).alias(f"{name}_{k}") for i, q, name in CUTS for k in (0, 1)]
     )
-    return result
+
+    def between(i: int, q: int, name: str) -> Column:
+        d = i * (F.col("n") + 1) - place(i, q) * q
+        mixed = (F.col(f"{name}_0") * (q - d) + F.col(f"{name}_1") * d) / q
+        return F.when(F.col("n") == 1, F.col(f"{name}_0")).otherwise(mixed).alias(name)
+
+    return found.select(*keys, F.col("n").alias("samples"), *[between(*cut) for cut in CUTS])
 
 
 def latency_percentiles(samples: DataFrame, runs: DataFrame) -> DataFrame:
@@ -160,40 +126,37 @@ def worker_throughput(samples: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def delivery_health(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Success rate, attempt success rate, estimated end-to-end P95 and data loss per run."""
-    rows = distinct_samples(samples)
-    counts = rows.groupBy("run_id").agg(
-        F.count_if((F.col("role") == "producer") & F.col("ok")).alias("sent"),
-        F.count_if((F.col("role") == "producer") & ~F.col("ok")).alias("errors"),
+def _run_counts(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: sent, errors, received, consumed (received without an error), success_rate and data_loss."""
+    producer, ok = F.col("role") == "producer", F.col("ok")
+    counts = distinct_samples(samples).groupBy("run_id").agg(
+        F.count_if(producer & ok).alias("sent"),
+        F.count_if(producer & ~ok).alias("errors"),
         F.count_if(F.col("role") == "consumer").alias("received"),
+        F.count_if((F.col("role") == "consumer") & ok).alias("consumed"),
     )
-    p95 = latency_percentiles(samples, runs).groupBy("run_id").agg(
-        F.sum(F.col("p95")).alias("e2e_p95")
-    )
-    sent, errors, received = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("sent", "errors", "received"))
-    return (
-        runs.select("run_id")
-        .join(counts, "run_id", "left")
-        .join(p95, "run_id", "left")
-        .select(
-            "run_id",
-            sent.alias("sent"),
-            errors.alias("errors"),
-            received.alias("received"),
-            F.when(sent > 0, (sent - errors) / sent * 100).otherwise(F.lit(0.0)).alias("success_rate"),
-            F.when(sent + errors > 0, sent / (sent + errors) * 100).otherwise(F.lit(0.0)).alias("attempt_success_rate"),
-            F.coalesce(F.col("e2e_p95"), F.lit(0.0)).alias("e2e_p95"),
-            F.greatest(sent - received, F.lit(0)).cast("bigint").alias("data_loss"),
-        )
+    sent, errors = F.col("sent"), F.col("errors")
+    return runs.join(counts, "run_id", "left").fillna(0, ["sent", "errors", "received", "consumed"]).select(
+        *runs.columns,
+        *counts.columns[1:],
+        F.when(sent > 0, (sent - errors) / sent * 100).otherwise(F.lit(0.0)).alias("success_rate"),
+        F.greatest(sent - F.col("received"), F.lit(0)).cast("bigint").alias("data_loss"),
     )
 
 
-def _all_worker_rates(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    rates = worker_throughput(samples, runs).filter(F.col("worker_id").isNull())
-    return rates.groupBy("run_id").agg(
-        F.max(F.when(F.col("role") == "producer", F.col("events_per_second"))).alias("producer_eps"),
-        F.max(F.when(F.col("role") == "consumer", F.col("events_per_second"))).alias("consumer_eps"),
+def delivery_health(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """Success rate, attempt success rate, estimated end-to-end P95 and data loss per run."""
+    p95 = latency_percentiles(samples, runs).groupBy("run_id").agg(F.sum("p95").alias("e2e_p95"))
+    attempts = F.col("sent") + F.col("errors")
+    return _run_counts(samples, runs).join(p95, "run_id", "left").select(
+        "run_id",
+        "sent",
+        "errors",
+        "received",
+        "success_rate",
+        F.when(attempts > 0, F.col("sent") / attempts * 100).otherwise(F.lit(0.0)).alias("attempt_success_rate"),
+        F.coalesce("e2e_p95", F.lit(0.0)).alias("e2e_p95"),
+        "data_loss",
     )
 
 
@@ -234,20 +197,14 @@ def assess_run(samples: DataFrame, runs: DataFrame) -> DataFrame:
 
 def load_test_report(samples: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run: rates, percentiles of both roles, health and verdicts."""
-    health = delivery_health(samples, runs).select("run_id", "success_rate", "data_loss")
-    joined = (
-        runs.select("run_id", "label", "target_eps")
-        .join(_all_worker_rates(samples, runs), "run_id", "left")
-        .join(_percentile_columns(samples, runs), "run_id", "left")
-        .join(health, "run_id", "left")
-    )
-    producer_eps = F.coalesce(F.col("producer_eps"), F.lit(0.0))
+    joined = _run_counts(samples, runs).join(_percentile_columns(samples, runs), "run_id", "left")
+    producer_eps = F.col("sent") / F.col("duration_s")
     return joined.select(
         "run_id",
         "label",
         "target_eps",
         producer_eps.alias("producer_eps"),
-        F.coalesce(F.col("consumer_eps"), F.lit(0.0)).alias("consumer_eps"),
+        (F.col("consumed") / F.col("duration_s")).alias("consumer_eps"),
         *[F.col(f"{role}_{name}") for role in ROLES for _, _, name in CUTS],
         "success_rate",
         "data_loss",

@@ -36,7 +36,7 @@ def test_exclusive_percentiles_small_groups(spark):
     assert got[(3, "consumer")][1] == exclusive_quantiles(values)
 
 
-def test_exclusive_percentiles_large_group_uses_bracket(spark):
+def test_exclusive_percentiles_large_group(spark):
     n = 60_000
     df = spark.range(n).select(
         F.lit(1).alias("run_id"), F.lit("producer").alias("role"),
@@ -188,3 +188,16 @@ def test_dead_letter_chunks_stay_under_the_limit(spark):
         assert [e for r in chunks for e in r.events] == [r[3] for r in rows if r[1] == number]
         assert all(len(json.dumps(r.events, separators=(",", ":"))) <= 1000 or len(r.events) == 1 for r in chunks)
         assert number != 0 or len(chunks) == 1
+
+
+def test_run_verdicts_and_heavy_ties(spark):
+    runs = spark.createDataFrame([(1, "good", 10.0, 100), (2, "poor", 10.0, 100), (3, "idle", 10.0, 100)], "run_id int, label string, duration_s double, target_eps int")
+    rows = [(1, "producer", 0, i, True, 5.0) for i in range(1000)] + [(1, "consumer", 0, i, True, 7.0) for i in range(990)]
+    rows += [(2, "producer", 0, i, i % 50 > 0, 250.0 if i % 50 else None) for i in range(500)]
+    samples = spark.createDataFrame(rows + rows[:100], "run_id int, role string, worker_id int, seq int, ok boolean, latency_ms double")
+    report = {r.run_id: r for r in load_test.load_test_report(samples, runs).collect()}
+    verdicts = lambda r: (r.throughput_verdict, r.latency_verdict, r.reliability_verdict)
+    assert verdicts(report[1]) == ("met", "acceptable", "excellent") and (report[1].producer_p99, report[1].consumer_p50) == (5.0, 7.0)
+    assert (report[1].producer_eps, report[1].consumer_eps, report[1].data_loss) == (100.0, 99.0, 10)
+    assert verdicts(report[2]) == ("not met", "high", "poor") and report[2].data_loss == 490
+    assert verdicts(report[3]) == ("not met", "acceptable", "poor") and report[3].producer_eps == 0
