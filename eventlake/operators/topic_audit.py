@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,47 +120,12 @@ def partition_skew(records: DataFrame) -> DataFrame:
     )
 
 
-def _local_candidates(threshold: float):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            vc = batch["key"].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        rows = []
-        if counts is not None and total:
-            heavy = counts[counts >= threshold * total]
-            rows = [(k, int(v)) for k, v in heavy.items()]
-        rows.append((None, int(total)))
-        yield pd.DataFrame(rows, columns=["key", "n"])
-
-    return find
-
-
 def heavy_hitter_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
-    """Keys carrying at least ``share`` of all records, with exact counts.
+    """Keys carrying at least ``share`` of all records, with exact counts. Null keys count toward the total only.
 
-    A key with a ``share`` of the whole table has at least that share in some
-    input partition, so each partition proposes its locally heavy keys (at most
-    1/share of them) in one Arrow-batched pass with no shuffle. Only those
-    candidates, a proven-small set, are broadcast and counted exactly in a
-    second pass. Null keys count toward the total but are never candidates.
+    Each task counts its own keys before the shuffle, so a heavy key costs one row a task.
     """
-    keys = records.select("key")
-    local = keys.mapInPandas(_local_candidates(share), "key binary, n long")
-    candidates = local.filter(F.col("key").isNotNull()).select("key").distinct()
-    total = local.filter(F.col("key").isNull()).agg(F.sum("n").alias("records"))
-    exact = keys.join(F.broadcast(candidates), "key", "left_semi").groupBy("key").agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    combined = exact.unionByName(total.select(F.lit(None).cast("binary").alias("key"), "records"))
-    everything = Window.partitionBy()
-    grand = F.max(F.when(F.col("key").isNull(), F.col("records"))).over(everything)
-    return (
-        combined.withColumn("total", grand)
-        .filter(F.col("key").isNotNull())
-        .withColumn("share", F.col("records") / F.col("total"))
-        .filter(F.col("share") >= share)
-        .select(F.col("key").cast("string").alias("key"), F.col("records").cast("bigint"), "share")
-    )
+    total = records.agg(F.count(F.lit(1))).scalar()
+    counts = records.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    shares = counts.select(F.col("key").cast("string").alias("key"), "records", (F.col("records") / total).alias("share"))
+    return shares.filter(F.col("share") >= share)

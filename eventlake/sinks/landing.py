@@ -18,17 +18,15 @@ LANDED = ["year", "month", "day", "batch_id"]
 _LANDED_PATH = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/batch_id=([^/]+)/[^/]+$"
 
 
-def land_payloads(landed: DataFrame, root: str, files_per_folder: int = 1) -> None:
+def land_payloads(landed: DataFrame, root: str) -> None:
     """Write ``payload`` text under year/month/day/batch_id folders, replacing only those folders.
 
-    A folder holds one day of one write batch, and a batch is bounded by the
-    batch size, so one writer per folder is enough; ``files_per_folder``
-    spreads folders of unbounded batches over several writers.
+    Rows are rebalanced by folder, so a large folder gets several writers and
+    small ones share a task.
     """
-    spread = F.pmod(F.xxhash64("payload"), F.lit(files_per_folder))
     (
         landed.select("payload", *LANDED)
-        .repartition(*[F.col(c) for c in LANDED], spread)
+        .hint("rebalance", *[F.col(c) for c in LANDED])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LANDED)

@@ -6,9 +6,9 @@
 * :func:`write_mirrored` writes a primary copy and a best-effort mirror, or
   only the object store in production mode, and reports a status per target.
 
-Day folders are written by several tasks at once: rows are spread over
-``files_per_day`` hash slices of each day, so one large day is never written
-by a single task, and ``maxRecordsPerFile`` bounds file size.
+Spark rebalances rows by day before writing: a large day is split over as many
+tasks as its size asks for, small days share one, and ``maxRecordsPerFile``
+bounds file size.
 """
 
 from __future__ import annotations
@@ -65,13 +65,11 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType = JSONL_SCHE
 def write_processed(
     events: DataFrame,
     root: str,
-    files_per_day: int = 8,
     max_records_per_file: int = 1_000_000,
 ) -> None:
     """Write cleaned events as Parquet by day, replacing only the days present in ``events``."""
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(files_per_day))
     (
-        events.repartition(*[F.col(c) for c in DAY], spread)
+        events.hint("rebalance", *[F.col(c) for c in DAY])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

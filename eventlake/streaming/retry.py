@@ -14,7 +14,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ATTEMPT_SCHEMA = T.StructType(
@@ -53,6 +54,20 @@ def producer_policy(**overrides) -> RetryPolicy:
     return RetryPolicy(**{"side": "producer", "waits": (1.0, 2.0), "on_failure": "continue", **overrides})
 
 
+def read_attempts(spark: SparkSession, attempts_dir: str) -> DataFrame:
+    return spark.read.schema(ATTEMPT_SCHEMA).parquet(attempts_dir).select(*ATTEMPT_SCHEMA.fieldNames())
+
+
+def _attempts_before(spark: SparkSession, attempts_dir: str, batch_id: str) -> int:
+    """How often the batch was tried by earlier runs."""
+    try:
+        return spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{attempts_dir}/batch_id={batch_id}").count()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+
+
 def write_or_dead_letter(
     spark: SparkSession,
     write: Callable[[int], None],
@@ -63,8 +78,12 @@ def write_or_dead_letter(
     attempts_dir: str,
     worker_id: int = 0,
 ) -> bool:
-    """Run ``write(attempt)`` with retries; dead-letter on the last failure. Returns whether it succeeded."""
+    """Run ``write(attempt)`` with retries; dead-letter on the last failure. Returns whether it succeeded.
+
+    The log numbers the attempts of a replayed batch on from those of earlier runs.
+    """
     log = []
+    before = _attempts_before(spark, attempts_dir, batch_id)
     ok = False
     error = None
     for attempt in range(1, policy.attempts + 1):
@@ -75,7 +94,7 @@ def write_or_dead_letter(
             error = str(exc).strip() or type(exc).__name__
         last = attempt == policy.attempts
         log.append(
-            (policy.side, worker_id, batch_id, attempt, datetime.now(timezone.utc), int(event_count), ok,
+            (policy.side, worker_id, batch_id, before + attempt, datetime.now(timezone.utc), int(event_count), ok,
              (not ok) and last, None if ok else error)
         )
         if ok:
@@ -84,7 +103,7 @@ def write_or_dead_letter(
             policy.sleep(policy.waits[min(attempt - 1, len(policy.waits) - 1)])
     if not ok:
         dead_letter(error or "write failed")
-    spark.createDataFrame(log, ATTEMPT_SCHEMA).coalesce(1).write.mode("append").parquet(attempts_dir)
+    spark.createDataFrame(log, ATTEMPT_SCHEMA).coalesce(1).write.mode("append").partitionBy("batch_id").parquet(attempts_dir)
     if not ok and policy.on_failure == "raise":
         raise BatchWriteFailed(f"batch {batch_id} failed {policy.attempts} attempts: {error}")
     return ok
