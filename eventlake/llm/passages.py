@@ -136,7 +136,7 @@ class Question:
 
 #: Rounds: sampled bytes, runs of an anchor, the first owner of a run, the first owner of a window.
 SEEN, RUNS, RUN_OWNER, WINDOW_OWNER = range(4)
-FORMATS = {SEEN: (np.uint32, None), RUNS: (np.uint32, np.uint32), RUN_OWNER: (_U, np.int64), WINDOW_OWNER: (_U, np.int64)}
+FORMATS = {SEEN: (np.uint32, None), RUNS: (np.uint32, _U), RUN_OWNER: (_U, np.int64), WINDOW_OWNER: (_U, np.int64)}
 ASKED = "chunk int, step int, bucket int, ranks binary, values binary"
 ANSWERED = "chunk int, step int, bucket int, bits binary, n int"
 
@@ -186,6 +186,8 @@ def ranked(texts: pa.Table, answers: pa.Table | None, buckets: int) -> tuple[lis
         return seen.rows(number, SEEN, buckets, *FORMATS[SEEN]), chunk, nothing
     chunk.keep((seen.several | bits.get(SEEN, nothing))[seen.group])
     runs, owner = Question(chunk.anchor, chunk.run), Question(chunk.run, chunk.doc)
+    # the last bit tells chunks with one run of an anchor that this one has more, even if the lowest is the same
+    runs.lowest = runs.lowest & ~_U(1) | runs.several.astype(_U)
     if RUN_OWNER not in bits and not last:
         rows = runs.rows(number, RUNS, buckets, *FORMATS[RUNS]) + owner.rows(number, RUN_OWNER, buckets, *FORMATS[RUN_OWNER])
         return rows, chunk, nothing

@@ -58,6 +58,16 @@ def test_repeated_passages_match_brute_force(docs, texts, size):
     assert {r[0]: tuple(r)[1:] for r in rows} == without_repeats(texts)
 
 
+def test_passages_shared_with_a_text_copied_in_every_chunk(spark):
+    rng = random.Random(6)
+    copied = sentence(rng, 300)
+    rows = dict.fromkeys(range(1, 41), copied)
+    rows |= {100 + i: f"{sentence(rng, 9)} {copied[i * 90 : i * 90 + 50 + i]} {sentence(rng, 9)}" for i in range(15)}
+    size = sum(map(len, rows.values())) // 3
+    found = passages.repeated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), chunk_bytes=size, bucket_bytes=size)
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == without_repeats(rows)
+
+
 def test_replaced_texts_keep_columns_and_first_copies(docs, texts):
     left = passages.replace_texts(docs)
     assert left.columns == docs.columns
