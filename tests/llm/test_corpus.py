@@ -211,6 +211,21 @@ def test_licenses_are_found_and_inherited(spark):
     assert found == {"a/LICENSE": ("MIT", None), "a/b/c/x.py": ("MIT", "a"), "a/b/y.py": ("CC-BY-NC-4.0", None), "z.py": (None, None), None: (None, None)}
 
 
+def test_licenses_need_their_version_or_clause():
+    gnu = " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version.\n *\n * More text\n"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n2. Redistributions in binary form must reproduce the above copyright notice"
+    texts = {
+        gnu.format("General Public License", 2): "GPL-2.0", gnu.format("General Public License", 3): "GPL-3.0", gnu.format("Lesser General Public License", 2.1): "LGPL-2.1",
+        bsd: "BSD-2-Clause", f"{bsd}\n\n3. Neither the name of the holder may be used to endorse or promote products": "BSD-3-Clause",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Boost Software License - Version 1.0 - August 17th, 2003": "BSL-1.0",
+        "Eclipse Public License - v 2.0": "EPL-2.0", "SIL OPEN FONT LICENSE\n\nVersion 1.1 - 26 February 2007": "OFL-1.1", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": "GPL-2.0",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages\narising from the use of this software.\n\n2. Altered source versions must be plainly marked as such": "Zlib",
+        "Licensed under the GNU General Public License.": None,
+    }
+    matcher = licenses.Matcher({}, 100, licenses.MIN_COSINE)
+    assert {text: matcher.license(text)[0] for text in texts} == texts
+
+
 def test_fluent_text_scores_above_shuffled_text(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 80)) for i in range(150)] + [(1000 + i, "".join(rng.sample(sentence(rng, 80), 400))) for i in range(5)] + [(2000, None), (2001, "")]
