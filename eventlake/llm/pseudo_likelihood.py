@@ -1,9 +1,10 @@
 """Document scores by masked pseudo-likelihood.
 
-A small network predicts each character from the four before and the four after it. The sum of the log-probabilities it
-gives to all characters of a text scores the text: fluent text scores higher per character than noise.
+A small network predicts each UTF-8 byte of the lower-cased text from the four before and the four after it. The sum of the
+log-probabilities it gives to all bytes of a text scores the text: fluent text scores higher per byte than noise, in any
+script. Each byte value that the corpus has is a symbol of its own, so the network is only as large as the corpus needs.
 
-All documents take part in training. In each round every task starts from the same weights, trains on masked characters of
+All documents take part in training. In each round every task starts from the same weights, trains on masked bytes of
 its own documents, and Spark averages the weights that the tasks arrive at.
 """
 
@@ -17,17 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS = 64
 HIDDEN = 32
 REACH = 4
-#: One character in so many is masked in each round; each round masks others.
+#: One byte in so many is masked in each round; each round masks others.
 MASK_EVERY = 16
 ROUNDS = 2
 BATCH = 1024
-#: Characters scored at once; their scores fit a core's cache.
+#: Bytes scored at once; their scores fit a core's cache.
 BLOCK = 1 << 11
 OFFSETS = (*range(-REACH, 0), *range(1, REACH + 1))
-PAD = SYMBOLS
 
 
 @dataclass
@@ -38,24 +37,24 @@ class Network:
     outputs: np.ndarray
 
     @classmethod
-    def new(cls, seed: int = 3) -> Network:
+    def new(cls, symbols: int, seed: int = 3) -> Network:
         random = np.random.default_rng(seed)
-        shapes = ((len(OFFSETS), SYMBOLS + 1, HIDDEN), (HIDDEN + 1, SYMBOLS))
+        shapes = ((len(OFFSETS), symbols + 1, HIDDEN), (HIDDEN + 1, symbols))
         return cls(*[(random.standard_normal(s) * 0.1).astype(np.float32) for s in shapes])
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.inputs.ravel(), self.outputs.ravel()])
 
     @classmethod
-    def of(cls, flat: np.ndarray) -> Network:
-        new = cls.new()
+    def of(cls, flat: np.ndarray, symbols: int) -> Network:
+        new = cls.new(symbols)
         n = new.inputs.size
         return cls(flat[:n].reshape(new.inputs.shape).astype(np.float32), flat[n:].reshape(new.outputs.shape).astype(np.float32))
 
     def train(self, symbols: np.ndarray, places: np.ndarray, speed: list[np.ndarray], rate: float = 0.1) -> None:
         """One step of gradient ascent; ``speed`` keeps the running mean squares that scale the steps."""
         rows = np.arange(len(places))
-        around = symbols[places[:, None] + np.array(OFFSETS)] + np.arange(len(OFFSETS)) * (SYMBOLS + 1)
+        around = symbols[places[:, None] + np.array(OFFSETS)] + np.arange(len(OFFSETS)) * self.inputs.shape[1]
         table = self.inputs.reshape(-1, HIDDEN)
         hidden = table.take(around[:, 0], axis=0)
         for column in around.T[1:]:
@@ -91,9 +90,9 @@ class Scorer:
 
     def log_probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of the symbol at each of ``places``, given those around it."""
-        pair = symbols[:-1].astype(np.intp) * (SYMBOLS + 1) + symbols[1:]
+        pair = symbols[:-1].astype(np.intp) * (len(self.bias) + 1) + symbols[1:]
         found = np.empty(len(places), np.float32)
-        ones = np.ones(SYMBOLS, np.float32)
+        ones = np.ones(len(self.bias), np.float32)
         for i in range(0, len(places), BLOCK):
             block = places[i : i + BLOCK]
             hidden = self.pairs[0].take(pair[block + OFFSETS[0]], axis=0)
@@ -106,53 +105,47 @@ class Scorer:
         return found
 
 
-def characters(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+def octets(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def frequent_characters(docs: DataFrame) -> np.ndarray:
-    """The code points of the most frequent characters of all texts; every other one shares the last symbol."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bytes_present(docs: DataFrame) -> np.ndarray:
+    """The byte values that occur in any text, in order."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = np.zeros(256, bool)
         for batch in batches:
-            counts = np.zeros(0, np.int64)
             for text in batch.column(0):
-                own = np.bincount(characters(text.as_py()))
-                if len(own) > len(counts):
-                    own[: len(counts)] += counts
-                    counts = own
-                else:
-                    counts[: len(own)] += own
-            points = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(points, pa.int64()), pa.array(counts[points], pa.int64())], ["point", "n"])
-
-    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "point long, n long")
-    top = counts.groupBy("point").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "point").limit(SYMBOLS - 1).collect()
-    return np.array([r["point"] for r in top], np.int64)
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], points: np.ndarray, column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Small batches with the symbols of their texts in one row, the places of characters, and where each text's places start."""
-    table = np.full(0x110000, SYMBOLS - 1, np.uint8)
-    table[points] = np.arange(len(points))
-    gap = np.full(REACH, PAD, np.uint8)
+                present[octets(text.as_py())] = True
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(present), pa.int32())], ["value"])
+
+    found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(find, "value int").distinct().collect()
+    return np.array(sorted(r["value"] for r in found), np.int64)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], values: np.ndarray, column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Small batches with the symbols of their texts in one row, the places of bytes, and where each text's places start."""
+    padding = len(values) + 1  # the symbol before it is for values that training had not seen; UTF-8 leaves 13 unused, so all fit a byte
+    table = np.full(256, len(values), np.uint8)
+    table[values] = np.arange(len(values))
+    gap = np.full(REACH, padding, np.uint8)
     for whole in batches:
         for i in range(0, whole.num_rows, 200):
             batch = whole.slice(i, 200)
-            texts = [table[characters(t.as_py())] for t in batch.column(column)]
+            texts = [table[octets(t.as_py())] for t in batch.column(column)]
             symbols = np.concatenate([gap, *[part for t in texts for part in (t, gap)]])
-            yield batch, symbols, np.flatnonzero(symbols != PAD), np.cumsum([0, *map(len, texts)])
+            yield batch, symbols, np.flatnonzero(symbols != padding), np.cumsum([0, *map(len, texts)])
 
 
-def train_network(docs: DataFrame, points: np.ndarray, rounds: int = ROUNDS, mask_every: int = MASK_EVERY) -> Network:
-    """Train on masked characters of all of ``docs``, averaging the tasks' weights after each round by the number of steps."""
-    network = Network.new()
+def train_network(docs: DataFrame, values: np.ndarray, rounds: int = ROUNDS, mask_every: int = MASK_EVERY) -> Network:
+    """Train on masked bytes of all of ``docs``, averaging the tasks' weights after each round by the number of steps."""
+    network = Network.new(len(values) + 1)
     for turn in range(rounds):
         start = network.flat()
 
         def train(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own, steps, left = Network.of(start), 0, 0
+            own, steps, left = Network.of(start, len(values) + 1), 0, 0
             speed = [np.full_like(own.inputs, 1e-4), np.full_like(own.outputs, 1e-4)]
-            for _, symbols, places, _ in _encoded(batches, points, 0):
+            for _, symbols, places, _ in _encoded(batches, values, 0):
                 masked = np.random.default_rng(turn).permutation(places[turn * 7 % mask_every :: mask_every])
                 for i in range(0, len(masked), BATCH):
                     own.train(symbols, masked[i : i + BATCH], speed, 0.3 / (1 + steps / 300))
@@ -164,18 +157,18 @@ def train_network(docs: DataFrame, points: np.ndarray, rounds: int = ROUNDS, mas
         trained = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(train, "place int, value double, steps long")
         means = trained.groupBy("place").agg((F.sum("value") / F.sum("steps")).alias("value")).orderBy("place").collect()
         if means:
-            network = Network.of(np.array([r["value"] for r in means]))
+            network = Network.of(np.array([r["value"] for r in means]), len(values) + 1)
     return network
 
 
-def score_documents(docs: DataFrame, network: Network, points: np.ndarray) -> DataFrame:
-    """Columns doc_id, n_tokens (characters), log_likelihood (their sum) and mean_log_likelihood for every row of ``docs``.
+def score_documents(docs: DataFrame, network: Network, values: np.ndarray) -> DataFrame:
+    """Columns doc_id, n_tokens (bytes), log_likelihood (their sum) and mean_log_likelihood for every row of ``docs``.
 
     Whole texts are scored. A null or empty text has no tokens, a sum of 0 and a null mean.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(network)
-        for batch, symbols, places, starts in _encoded(batches, points, 1):
+        for batch, symbols, places, starts in _encoded(batches, values, 1):
             running = np.concatenate([[0.0], np.cumsum(scorer.log_probabilities(symbols, places), dtype=np.float64)])
             sums, n = np.diff(running[starts]), np.diff(starts)
             mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
@@ -187,5 +180,5 @@ def score_documents(docs: DataFrame, network: Network, points: np.ndarray) -> Da
 
 def score_corpus(docs: DataFrame) -> DataFrame:
     """Train on ``docs`` (doc_id, text) and score each of its rows."""
-    points = frequent_characters(docs)
-    return score_documents(docs, train_network(docs, points), points)
+    values = bytes_present(docs)
+    return score_documents(docs, train_network(docs, values), values)

@@ -234,6 +234,24 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     assert scores[2000] is None and scores[2001] is None
 
 
+def test_rare_scripts_are_scored_by_their_own_characters(spark):
+    rng = random.Random(3)
+    letters = [chr(0x430 + i) for i in range(32)]
+    words = ["".join(rng.sample(letters, 5)) for _ in range(8)]
+    latin = [chr(0x61 + i) for i in range(26)] + [chr(0xE0 + i) for i in range(23)] + [chr(0x101 + 2 * i) for i in range(20)]
+    rows = [(i, "".join(rng.choices(latin, k=600))) for i in range(300)]
+    for i in range(60):
+        text = " ".join(rng.choices(words, k=60))
+        # made up for the test: the same layout with other letters
+        noise = "".join(c if c == " " else rng.choice(letters) for c in text)
+        rows += [(1000 + i, text)] + ([(2000 + i, noise)] if i < 5 else [])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    values = pseudo_likelihood.bytes_present(docs)
+    network = pseudo_likelihood.train_network(docs, values, rounds=4, mask_every=1)
+    scores = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(docs, network, values).collect()}
+    assert min(scores[1000 + i] for i in range(60)) > max(scores[2000 + i] for i in range(5)) + 0.1
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
