@@ -2,8 +2,8 @@
 
 Menus, adverts, notices and footers repeat across the pages of a site. Every element subtree of a page is hashed, Spark
 counts on how many pages of its host each hash occurs, and subtrees that recur on many of them are deleted. Elements that
-are boilerplate by their tag, class or role are deleted as well, as their text may differ from page to page. Paragraphs
-and headings of an article are never taken for a template, since articles quote and copy each other.
+are boilerplate by their tag, class or role are deleted as well, as their text may differ from page to page. Nothing
+in an article is taken for a template, since articles quote and copy each other.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from eventlake.llm.common import stored
 
 #: A subtree is a template if it occurs on so many pages of its host, and on this share of them.
 MIN_PAGES = 5
-MIN_SHARE = 0.01
+MIN_SHARE = 0.5
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -49,7 +49,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.html = html
-        self.subtrees: list[tuple[int, int, bool]] = []  # hash, number, within the article's prose
+        self.subtrees: list[tuple[int, int, bool]] = []  # hash, number, within an article
         self.blocks: list[tuple[bool, tuple[int, ...], str]] = []  # in an article, enclosing subtrees, text
         self.open: list[tuple[str, int, int, bool, bool]] = []  # tag, start, number, dropped, in an article
         self.text: list[str] = []
@@ -113,11 +113,11 @@ class Page:
     def _end(self, at: int) -> None:
         tag, start, number, _, article = self.open.pop()
         if tag in BLOCK and tag not in ("html", "body") and tag not in MAIN:
-            self.subtrees.append((xxhash.xxh64_intdigest(" ".join(self.html[start:at].split()).encode("utf-8", "surrogatepass")) - (1 << 63), number, article and tag in PROSE))
+            self.subtrees.append((xxhash.xxh64_intdigest(" ".join(self.html[start:at].split()).encode("utf-8", "surrogatepass")) - (1 << 63), number, article))
 
     def main_text(self, templates: set[int]) -> str:
         """Blocks outside deleted subtrees, one a line; only those of articles if there are any."""
-        gone = {number for digest, number, prose in self.subtrees if digest in templates and not prose}
+        gone = {number for digest, number, inside in self.subtrees if digest in templates and not inside}
         kept = [(article, text) for article, around, text in self.blocks if gone.isdisjoint(around)]
         article = [text for inside, text in kept if inside]
         return "\n".join(article or [text for _, text in kept])
@@ -136,7 +136,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
         for batch in batches:
             hosts, digests = [], []
             for name, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = {digest for digest, _, prose in Page(html.as_py() or "").subtrees if not prose}
+                own = {digest for digest, _, inside in Page(html.as_py() or "").subtrees if not inside}
                 hosts += [name] * (len(own) + 1)
                 digests += [None, *own]  # the null counts the page itself
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.int64())], ["host", "digest"])

@@ -179,6 +179,13 @@ def test_main_text_without_templates_and_boilerplate(spark):
     assert (text[30], text[31], text[32]) == ("", "", "plain < text")
 
 
+def test_equal_parts_of_articles_and_of_few_pages_stay(spark):
+    html = "<article><p>T {i}</p><ul><li>Yes</li></ul><div>Copied part</div></article>"
+    rows = [(i, "https://a.example", html.format(i=i)) for i in range(8)] + [(i, "https://b.example", f"<div>Own {i}</div><p>{'Quoted' if i < 16 else i}</p>") for i in range(10, 40)]
+    text = {r["page_id"]: r["text"] for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert text[3] == "T 3\nYes\nCopied part" and text[12] == "Own 12\nQuoted"
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = queries.document_languages(spark, sf001).where("held_out").join(truth, "doc_id").collect()
