@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import bounded_sample
+from eventlake.llm.common import bounded_sample, whole_row
 
 UNDETERMINED = "und"
 BUCKET_BITS = 12
@@ -162,4 +162,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(batch.column(2).filter(pa.array(known & ~unclear)))
 
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select(letter, F.coalesce("text", F.lit("")).alias("text"), F.struct(*docs.columns).alias("document")).mapInArrow(keep, docs.schema)
+    return docs.select(letter, F.coalesce("text", F.lit("")).alias("text"), whole_row(docs).alias("document")).mapInArrow(keep, docs.schema)

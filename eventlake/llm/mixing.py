@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import WORD, rank_in_group, same, stored
+from eventlake.llm.common import WORD, rank_in_group, same, stored, whole_row
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -48,15 +48,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     return rows.select("source", "source_size", F.coalesce(free, F.col("most")).alias("target"))
 
 
-def draws(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE, max_repeat: float = MAX_REPEAT, seed: int = 42) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies and n_rows.
-
-    Reads columns doc_id, text and source of ``docs``. A null text has size 0. Rows equal in doc_id, source and size share
-    one draw, and ``n_rows`` counts them. The result depends on the rows and the seed only. No rows give no rows.
-    """
-    sizes = docs.select("doc_id", "source", _words().alias("size")).groupBy(*KEYS).agg(F.count("*").alias("n_rows"))
-    sizes = stored(sizes, "document-sizes")
-    targets = source_targets(sizes.select("source", (F.col("size") * F.col("n_rows")).alias("size")), weights, total_share, max_repeat)
+def _places(docs: DataFrame, weights: Sequence[float], total_share: float, max_repeat: float, seed: int) -> DataFrame:
+    """Every row's ``place`` on its source's number line, with the ``expected`` copies of each row and the ``offset``."""
+    sizes = stored(docs.select("doc_id", "source", _words().alias("size")), "document-sizes")
+    targets = source_targets(sizes, weights, total_share, max_repeat)
     before = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
     classes = sizes.groupBy("source", "size").agg(F.count("*").alias("n")).select("source", "size", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("smaller"))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -64,14 +59,37 @@ def draws(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: floa
     ranked = rank_in_group(sizes, ["source", "size"], ["doc_id"], "nth")
     placed = ranked.join(classes, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    upto = lambda n: F.floor(n * expected + F.col("offset"))
-    place = F.col("smaller") + F.col("nth")
-    copies = F.least(upto(place + 1) - upto(place), F.ceil(expected))
-    return placed.select(*KEYS, "source_size", "target", copies.cast("long").alias("copies"), "n_rows")
+    return placed.select(*KEYS, "source_size", "target", (F.col("smaller") + F.col("nth")).alias("place"), expected.alias("expected"), "offset")
+
+
+def _copies(place: Column) -> Column:
+    upto = lambda n: F.floor(n * F.col("expected") + F.col("offset"))
+    return F.least(upto(place + 1) - upto(place), F.ceil("expected")).cast("long")
+
+
+def draws(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE, max_repeat: float = MAX_REPEAT, seed: int = 42) -> DataFrame:
+    """How often the mix takes each row of ``docs``: doc_id, source, size, source_size, target and copies.
+
+    Reads columns doc_id, text and source of ``docs``. A null text has size 0. Repeated rows have places of their own on
+    the line, so each is drawn by itself. The result depends on the rows and the seed only. No rows give no rows.
+    """
+    placed = _places(docs, weights, total_share, max_repeat, seed)
+    return placed.select(*KEYS, "source_size", "target", _copies(F.col("place")).alias("copies"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE, max_repeat: float = MAX_REPEAT, seed: int = 42) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as many times as it is drawn, with all its columns."""
-    drawn = draws(docs, weights, total_share, max_repeat, seed).where("copies > 0").select(*KEYS, F.sequence(F.lit(1), F.col("copies").cast("int")).alias("times"))
-    rows = docs.select("doc_id", "source", _words().alias("size"), F.struct(*docs.columns).alias("document"))
-    return rows.join(drawn, same(rows, drawn, KEYS)).select("document", F.explode("times")).select("document.*")
+    """The mixed corpus: each row of ``docs`` as many times as it is drawn, with all its columns.
+
+    Rows equal in doc_id, source and size lie side by side on the line; the order of their texts' hashes tells them apart.
+    """
+    placed = _places(docs, weights, total_share, max_repeat, seed)
+    groups = placed.groupBy(*KEYS, "expected", "offset").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    rows = docs.select("doc_id", "source", _words().alias("size"), F.xxhash64("text").alias("text_hash"), whole_row(docs).alias("document"))
+    single = groups.where((F.col("n") == 1) & (_copies(F.col("place")) > 0))
+    taken = rows.join(single, same(rows, single, KEYS)).select("document", _copies(F.col("place")).alias("copies"))
+    equal = groups.where("n > 1")
+    if not equal.isEmpty():
+        nth = F.row_number().over(Window.partitionBy(*[rows[k] for k in KEYS]).orderBy("text_hash")) - 1
+        repeated = rows.join(equal, same(rows, equal, KEYS)).withColumn("place", F.col("place") + nth)
+        taken = taken.union(repeated.select("document", _copies(F.col("place")).alias("copies")))
+    return taken.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")

@@ -28,12 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.llm.common import whole_row
+
 LENGTH = 50
 SAMPLE = 24
 #: Text in a chunk, and text whose ranks meet in a bucket. A chunk sends one row to each bucket that it has ranks for.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 12 << 20
-SLICE = 1 << 18
+SLICE = 1 << 17
+#: Ranks that a bucket sorts at once; more are taken in parts.
+SORTED_RANKS = 1 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -98,16 +102,16 @@ class Chunk:
 
     def window_ranks(self) -> tuple[np.ndarray, np.ndarray]:
         """Places and hashes of all windows of the runs kept."""
-        places, ranks = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
+        places, ranks = [np.zeros(0, np.int32)], [np.zeros(0, _U)]
         for start, windows, _, _ in self.slices():
             a, b = np.searchsorted(self.first, [start, start + SLICE])
             change = np.zeros(len(windows) + 1, np.int8)
             change[self.first[a:b] - start] += 1
             change[self.last[a:b] + 1 - start] -= 1
             own = np.flatnonzero(np.cumsum(change[:-1]))
-            places.append(own + start)
-            ranks.append(windows[own])
-        return np.concatenate(places), _mix(np.concatenate(ranks))
+            places.append((own + start).astype(np.int32))
+            ranks.append(_mix(windows[own]))
+        return np.concatenate(places), np.concatenate(ranks)
 
     def documents_at(self, places: np.ndarray) -> np.ndarray:
         return self.ids[np.searchsorted(self.starts, places, "right") - 1] if len(places) else places
@@ -117,14 +121,15 @@ class Question:
     """Distinct ranks of a chunk, each with the lowest value it has there, and what other chunks know about them."""
 
     def __init__(self, ranks: np.ndarray, values: np.ndarray) -> None:
-        order = np.lexsort((values, ranks))
-        ranks, values = ranks[order], values[order]
+        order = np.lexsort((values, ranks)).astype(np.int32)
+        ranks = ranks[order]
         new = np.concatenate([[True], ranks[1:] != ranks[:-1]])[: len(ranks)]
         begins = np.flatnonzero(new)
-        self.ranks, self.lowest = ranks[begins], values[begins]
-        self.several = self.lowest != np.maximum.reduceat(values, begins) if len(begins) else np.zeros(0, bool)
-        self.group = np.empty(len(ranks), np.int64)
-        self.group[order] = np.cumsum(new) - 1
+        ends = np.append(begins[1:], len(ranks))[: len(begins)] - 1
+        self.ranks, self.lowest = ranks[begins], values[order[begins]]
+        self.several = self.lowest != values[order[ends]]
+        self.group = np.empty(len(ranks), np.int32)
+        self.group[order] = np.cumsum(new, dtype=np.int32) - 1
 
     def rows(self, chunk: int, step: int, buckets: int, keys: type, values: type | None) -> list[tuple]:
         """The question, cut by the bucket that each rank belongs to. ``keys`` of 32 bits do where a false match only costs time."""
@@ -149,27 +154,45 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 
 
 def answer(asked: pa.Table) -> pa.Table:
-    """For each rank asked about in a bucket: does any chunk have a lower value (owners), or another value (else)?"""
+    """For each rank asked about in a bucket: does any chunk have a lower value (owners), or another value (else)?
+
+    Ranks are sorted in parts of bounded size, chosen by their lowest bits, so the work space doesn't grow with the bucket.
+    """
     out = []
-    for step in sorted(set(asked["step"].to_pylist())):
-        rows = [r for r in asked.to_pylist() if r["step"] == step]
+    steps = asked["step"].to_numpy()
+    for step in np.unique(steps).tolist():
+        rows = np.flatnonzero(steps == step).tolist()
         keys, kind = FORMATS[step]
-        ranks = [np.frombuffer(r["ranks"], keys) for r in rows]
-        sizes = [len(r) for r in ranks]
-        values = np.concatenate([np.frombuffer(r["values"], kind) for r in rows]) if kind else np.repeat([r["chunk"] for r in rows], sizes)
-        ranks = np.concatenate(ranks)
-        order = np.argsort(ranks, kind="stable")
-        ranks, values = ranks[order], values[order]
-        begins = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]]))
-        spread = lambda x: np.repeat(x, np.diff(begins, append=len(ranks)))
-        yes = np.empty(len(ranks), bool)
-        lowest = np.minimum.reduceat(values, begins)
-        yes[order] = spread(lowest) < values if step in (RUN_OWNER, WINDOW_OWNER) else spread(lowest != np.maximum.reduceat(values, begins))
-        for r, bits in zip(rows, np.split(yes, np.cumsum(sizes)[:-1])):
-            out.append((r["chunk"], step, r["bucket"], np.packbits(bits).tobytes(), len(bits)))
+        ranks = [np.frombuffer(asked["ranks"][i].as_buffer(), keys) for i in rows]
+        values = [np.frombuffer(asked["values"][i].as_buffer(), kind) if kind else None for i in rows]
+        chunks = [asked["chunk"][i].as_py() for i in rows]
+        yes = [np.zeros(len(r), bool) for r in ranks]
+        parts = 1 << (sum(map(len, ranks)) // SORTED_RANKS).bit_length()
+        for part in range(parts):
+            own = [np.flatnonzero(r & keys(parts - 1) == part) for r in ranks]
+            found = np.concatenate([v[o] if kind else np.full(len(o), c) for v, o, c in zip(values, own, chunks)])
+            bits = _others(np.concatenate([r[o] for r, o in zip(ranks, own)]), found, step in (RUN_OWNER, WINDOW_OWNER))
+            for y, o, b in zip(yes, own, np.split(bits, np.cumsum([len(o) for o in own])[:-1])):
+                y[o] = b
+        buckets = [asked["bucket"][i].as_py() for i in rows]
+        out += [(c, step, b, np.packbits(y).tobytes(), len(y)) for c, b, y in zip(chunks, buckets, yes)]
     return _table(out, ANSWERED)
 
 
+def _others(ranks: np.ndarray, values: np.ndarray, lower: bool) -> np.ndarray:
+    """For each place: does an equal rank have a lower value, or (``lower`` false) any other value?"""
+    if not len(ranks):
+        return np.zeros(0, bool)
+    order = np.argsort(ranks, kind="stable")
+    ranks, values = ranks[order], values[order]
+    begins = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]]))
+    spread = lambda x: np.repeat(x, np.diff(begins, append=len(ranks)))
+    lowest = np.minimum.reduceat(values, begins)
+    yes = np.empty(len(ranks), bool)
+    yes[order] = spread(lowest) < values if lower else spread(lowest != np.maximum.reduceat(values, begins))
+    return yes
+
+
 def ranked(texts: pa.Table, answers: pa.Table | None, buckets: int) -> tuple[list[tuple], Chunk, np.ndarray]:
     """The next question of a chunk, given the answers to those before, or, after the last, its covered windows."""
     number = texts["chunk"][0].as_py()
@@ -263,8 +286,9 @@ def replace_texts(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, bucket_bytes:
     """The rows of ``docs`` with repeated passages cut out of their texts, and n_chars, if there is one, counted anew.
 
     Bytes of a character cut in half go too. Rows of which a cut leaves only white space are dropped; all columns stay.
+    A document is handled by one task, so the longest one must fit its memory about 50 times.
     """
-    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    rows = docs.select("doc_id", "text", whole_row(docs.drop("text")).alias("row"))
 
     def rest(chunk: Chunk, covered: np.ndarray) -> pa.Table:
         texts = [kept.decode("utf-8", "ignore") if removed else None for _, kept, removed, _ in remaining(chunk, covered)]
@@ -274,7 +298,7 @@ def replace_texts(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, bucket_bytes:
 
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("cut", T.BooleanType())])
     left = _without_repeats(rows, rest, schema, chunk_bytes, bucket_bytes).where(~F.col("cut") | F.col("text").rlike(r"\S"))
-    columns = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    columns = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("cut"), F.length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
     return left.select(*[columns[c].alias(c) for c in docs.columns])

@@ -19,8 +19,7 @@ def default_tokenizer() -> str:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a mix of all documents takes from each: doc_id, size, source_size, target, taken (words), copies."""
     drawn = mixing.draws(documents(spark, tables_dir))
-    rows = drawn.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

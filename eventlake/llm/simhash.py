@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import connected_components, stored
+from eventlake.llm.common import connected_components, stored, whole_row
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 MAX_GRID_BITS = 3
@@ -44,13 +44,14 @@ def _set_bits(hashes: np.ndarray, block: int = 1 << 16) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Columns doc_id and fingerprint (long) for every row of ``docs``."""
+    """Columns doc_id, text_hash and fingerprint (all long) for every row of ``docs``."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), prints], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(hashed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(hashed, "doc_id long, text_hash long, fingerprint long")
 
 
 def links(prints: DataFrame, max_bits: int = MAX_GRID_BITS) -> DataFrame:
@@ -77,19 +78,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     such rows has a null component_id. An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    found = connected_components(links(prints, max_bits), "fingerprint-links")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    first = first.join(found, first.fingerprint == found.node, "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = first.join(smallest, "component").select("fingerprint", "component_id")
+    first = _with_group(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), links(prints, max_bits))
+    smallest = first.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    groups = first.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _with_group(distinct: DataFrame, linked: DataFrame) -> DataFrame:
+    """``distinct`` (one row for each fingerprint) with column group: a fingerprint that stands for all those linked."""
+    found = connected_components(linked, "fingerprint-links")
+    return distinct.join(found, distinct.fingerprint == found.node, "left").select(distinct["*"], F.coalesce("component", "fingerprint").alias("group"))
+
+
 def keep_first_of_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_GRID_BITS) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their near-duplicate group, each doc_id once.
+    """One row of ``docs`` for each near-duplicate group, with all its columns.
 
-    All columns stay. Rows without a doc_id cannot stand for a group and are dropped.
+    The smallest doc_id stays, rows without one come last, and ties go to the text with the smallest hash. So every group
+    keeps a row, whatever its doc_ids are, and different texts that share a doc_id are all judged by their own group.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = _with_group(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), links(prints, max_bits))
+    kept = first.groupBy("group").agg(F.min("first").alias("_first")).select("_first")
+    rows = docs.select(whole_row(docs).alias("document"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_hash"))
+    chosen = rows.join(kept, rows["_id"].eqNullSafe(kept["_first.doc_id"]) & (rows["_hash"] == kept["_first.text_hash"]), "left_semi")
+    return chosen.dropDuplicates(["_id", "_hash"]).select("document.*")

@@ -268,3 +268,23 @@ def test_empty_tables_give_empty_results(spark):
     results.append(pages.main_texts(spark.createDataFrame([], "page_id long, url string, html string")))
     results.append(licenses.scan_licenses(none.select(F.col("source").alias("path"), "text")))
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    rows = [(7, "a b c d e", "x", 1)] * 1000 + [(i, "f g h i j", "y", i) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, `n.o` int")
+    drawn = mixing.draws(docs)
+    for r in drawn.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
+        assert abs(r["taken"] - r["target"]) <= 10
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and mixed.count() == drawn.agg(F.sum("copies")).first()[0]
+
+
+def test_every_near_duplicate_group_keeps_a_row_whatever_its_ids(spark):
+    rng = random.Random(3)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a, 1), (1, b, 2), (None, c, 3), (None, d, 4), (2, a, 5), (None, a, 6), (3, d, 7), (1, b, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `n.o` int")
+    kept = simhash.keep_first_of_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == [(1, a, 1), (1, b, 2), (None, c, 3), (3, d, 7)]
