@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import language, mixing, packing, pages, passages, pseudo_likelihood, quality, simhash, vectors
+from eventlake.llm import alignment, collocations, language, mixing, neighbours, packing, pages, passages, pseudo_likelihood, quality, simhash, vectors
 from eventlake.llm.common import documents
 from eventlake.sources.tables import load_table
 
@@ -70,3 +70,19 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all documents."""
     return pseudo_likelihood.score_corpus(documents(spark, tables_dir))
+
+
+def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for each embedding whose vec_id is divisible by 20: query_id, rank, vec_id, score."""
+    return neighbours.search(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align(documents(spark, tables_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(documents(spark, tables_dir))
