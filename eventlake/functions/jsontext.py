@@ -63,11 +63,41 @@ def without_bom_and_cr(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
 
 
+# A field whose number Spark would write in another way: with an exponent, a closing zero, many digits or a negative zero.
+_REWRITTEN_NUMBER = r":[ \t\n\r]*-?\d+(?:\.\d*0(?!\d)|\.\d{15}|[\d.]*[eE])|:[ \t\n\r]*-0"
+# From the end of the number before: text outside strings and whole strings, up to the next number.
+_NEXT_NUMBER = r'''\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+\-]*+)'''
+
+
+def with_quoted_numbers(text: Column) -> Column:
+    """JSON text with its numbers as strings, so that they are read exactly as written."""
+    return F.when(text.rlike(_REWRITTEN_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, r'$1"$2"')).otherwise(text)
+
+
 def event_fields(text: Column) -> Column:
     """Parse a JSON object into the seven event fields, all as text.
 
-    Strings come back as their value, numbers and booleans as JSON text, and
+    Strings come back as their value, numbers and booleans as written, and
     JSON null or a missing field as null. Other fields are ignored. Callers
     apply this to text that passed :func:`is_json_object`.
     """
-    return F.from_json(text, EVENT_TEXT_SCHEMA)
+    return F.from_json(with_quoted_numbers(text), EVENT_TEXT_SCHEMA)
+
+
+def field_types(text: Column) -> Column:
+    """Names and JSON types of a JSON object's own fields: an array of (field, json_type), each name once.
+
+    Names are compared after resolving escapes. If an object repeats a name, its first value counts.
+    """
+    fields = F.from_json(text, "map<string,variant>")
+
+    def json_type(value: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+        named = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+        found = F.lit("number")
+        for prefix, name in named.items():
+            found = F.when(kind.startswith(prefix), F.lit(name)).otherwise(found)
+        return found
+
+    names = F.array_distinct(F.map_keys(fields))
+    return F.transform(names, lambda name: F.struct(name.alias("field"), json_type(F.element_at(fields, name)).alias("json_type")))

@@ -210,3 +210,34 @@ def load_test_report(samples: DataFrame, runs: DataFrame) -> DataFrame:
         "data_loss",
         *_verdicts(producer_eps, F.col("target_eps"), F.col("producer_p95"), F.col("success_rate")),
     )
+
+
+def end_to_end_delivery(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every message of a run from its first successful send to its first arrival: losses, repeats and measured latency.
+
+    One aggregation finds both ends of each message. Two arrivals differ in worker or time, so repeated rows change nothing.
+    ``unconfirmed`` counts received ids that no successful send explains.
+    """
+    arrival = F.when(F.col("role") == "consumer", F.struct("ts", "worker_id"))
+    messages = samples.groupBy("run_id", "event_id").agg(
+        F.min(F.when((F.col("role") == "producer") & F.col("ok"), F.col("ts"))).alias("sent_at"),
+        F.min(arrival).alias("first"),
+        F.max(arrival).alias("last"),
+    )
+    sent, arrived = F.col("sent_at").isNotNull(), F.col("first").isNotNull()
+    counts = messages.groupBy("run_id").agg(
+        F.count_if(sent).alias("sent"),
+        F.count_if(sent & arrived).alias("delivered"),
+        F.count_if(sent & ~arrived).alias("lost"),
+        F.count_if(sent & arrived & (F.col("first") != F.col("last"))).alias("redelivered"),
+        F.count_if(~sent & arrived).alias("unconfirmed"),
+    )
+    took = (F.unix_micros("first.ts") - F.unix_micros("sent_at")) / 1000
+    latencies = exact_percentiles(messages.where(sent & arrived).select("run_id", took.alias("took")), ["run_id"], "took")
+    figures = ["sent", "delivered", "lost", "redelivered", "unconfirmed"]
+    # one row for each run
+    return runs.select("run_id").join(F.broadcast(counts), "run_id", "left").join(F.broadcast(latencies), "run_id", "left").select(
+        "run_id",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in figures],
+        *[F.coalesce(F.col(name), F.lit(0.0)).alias(f"e2e_{name}") for _, _, name in CUTS],
+    )

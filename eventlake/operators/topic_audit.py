@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.jsontext import event_fields
+from eventlake.functions.jsontext import EVENT_FIELDS, event_fields, field_types
 from eventlake.functions.timeparse import parse_event_time
 from eventlake.operators.batches import OFFSET_BLOCK
 from eventlake.operators.decode import with_decoded
@@ -129,3 +129,12 @@ def heavy_hitter_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     counts = records.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     shares = counts.select(F.col("key").cast("string").alias("key"), "records", (F.col("records") / total).alias("share"))
     return shares.filter(F.col("share") >= share)
+
+
+def payload_field_inventory(records: DataFrame) -> DataFrame:
+    """Fields that decodable payloads carry, by JSON type, with how many payloads have them and when they were first and last seen."""
+    decoded = with_decoded(records).where(F.col("reject_reason").isNull())
+    fields = decoded.select("timestamp", F.explode(field_types(F.col("payload"))).alias("f")).select("timestamp", "f.*")
+    return fields.groupBy("field", "json_type").agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    ).select("field", "json_type", F.col("field").isin(*EVENT_FIELDS).alias("documented"), "records", "first_seen", "last_seen")

@@ -13,7 +13,7 @@ from eventlake.operators import batches, decode
 from eventlake.operators.lake import convertible_files
 from eventlake.plans.common import Tables
 from eventlake.session import new_work_dir
-from eventlake.sinks import compaction, landing, merge, redrive, writers
+from eventlake.sinks import compaction, erasure, landing, merge, redrive, writers
 from eventlake.sources.topic import TOPIC_COLUMNS, publish_records
 from eventlake.streaming.retry import producer_policy, write_or_dead_letter
 
@@ -155,3 +155,19 @@ def produce_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         records.unpersist()
     published = spark.read.parquet(f"{work}/topic")
     return published.select(*TOPIC_COLUMNS, F.floor(F.col("offset") / batches.PRODUCER_BATCH).alias("batch_no"))
+
+
+def erase_user_events(spark: SparkSession, tables_dir: str, users: tuple[str, ...] = ("user_1", "1")) -> DataFrame:
+    """Erase one user (known by text and by a bare number) from all three zones; returns the raw zone as it is afterwards.
+
+    The reports lie beside the zones: lines erased by file and by day, and lines that could not be checked.
+    """
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "erasure")
+    erasure.write_raw_zone(t.raw_lines, f"{work}/raw")
+    writers.write_processed(t.clean_events().drop("path"), f"{work}/processed")
+    found = erasure.erase_raw_lines(spark, f"{work}/raw", users, f"{work}/_raw")
+    found.unchecked.write.parquet(f"{work}/unchecked_lines")
+    erasure.erase_processed(spark, f"{work}/processed", writers.PROCESSED_SCHEMA, users, f"{work}/_processed")
+    erasure.erase_dead_letters(t.dlq_records, users).write.parquet(f"{work}/dead_letters")
+    return erasure.read_raw_zone(spark, f"{work}/raw")

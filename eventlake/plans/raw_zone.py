@@ -127,3 +127,7 @@ def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_type_summary_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship slice: events and purchase revenue per raw-zone day and type, ordered."""
     return daily_type_summary(spark, tables_dir).orderBy("year", "month", "day", F.col("event_type").asc_nulls_first())
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.user_retention(Tables(spark, tables_dir).clean_events())

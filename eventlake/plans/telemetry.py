@@ -69,3 +69,8 @@ def assess_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return load_test.load_test_report(t.load_samples, t.load_runs)
+
+
+def end_to_end_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return load_test.end_to_end_delivery(t.load_samples, t.load_runs)

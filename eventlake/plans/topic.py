@@ -117,3 +117,7 @@ def producer_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = _write_envelopes(spark, envelopes, key, "producer-dlq")
     schema = "partition int, batch_no bigint, chunk int, event_count bigint, failed_events array<string>, error string, producer_topic string"
     return written.select(F.from_json(F.col("value").cast("string"), schema).alias("e")).select("e.*")
+
+
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topic_audit.payload_field_inventory(Tables(spark, tables_dir).topic_records)
