@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.common import stored
 
-BLOCK_BYTES = 3 << 19
+BLOCK_BYTES = 1 << 20
 _BETWEEN_VISIBLE = re.compile(r"(?<=\S) (?=\S)")
 
 

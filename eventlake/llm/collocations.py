@@ -6,8 +6,9 @@ it, and the words inside the interval are those that precede the phrase, so each
 word longer. That interval also lies inside the one of the longer phrase's own beginning, which looks the phrase up from
 its other side.
 
-Phrases grow by one word in each round. Spark sums their counts over all blocks, and only phrases that are frequent in the
-whole corpus grow on, as no longer phrase is more frequent than the phrases inside it. All counts are exact.
+Phrases grow by one word in each round. A block sends its counts as packed arrays, dealt into buckets by phrase; Spark
+brings each bucket together, which sums the counts over all blocks and tells every block which of its phrases are frequent.
+Only those grow on, as no longer phrase is more frequent than the phrases inside it. All counts are exact.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from eventlake.llm.common import rank_in_group, stored
 
 BLOCK_BYTES = 4 << 20
+#: Words of the corpus for each bucket, in which at most as many phrases of one length meet.
+BUCKET_WORDS = 1 << 21
 LONGEST = 5
 LEAST = 100
 #: A-Z in lower case, tabs as spaces, and everything that ends a phrase as a line break.
@@ -77,14 +80,51 @@ def extend(before: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nd
     return tuple(x[known] for x in (longer // words, longer % words, start, count))
 
 
-def _counted(length: int) -> str:
-    return "block long, start int, count int, " + ", ".join(f"w{i} int" for i in range(length))
+def packed(values: np.ndarray, kind: str) -> bytes:
+    """Numbers byte by byte, all first bytes first, so that small ones compress well."""
+    return np.ascontiguousarray(values.astype(kind)).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def _longer(block: int, before: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray, phrases: list[np.ndarray]) -> pa.RecordBatch:
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+#: Phrases of one block in one bucket: sorted keys as differences, how often and where in the block's index they occur.
+COUNTED = "block long, bucket int, keys binary, counts binary, starts binary"
+#: What a bucket tells each block about its frequent phrases; in the row of block -1, all frequent phrases and their sums.
+TOLD = "block long, ids binary, counts binary, starts binary, keys binary"
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [c.split() for c in schema.split(", ")]
+    return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, list(zip(*rows)) or [()] * len(fields))})
+
+
+def _longer(block: int, before: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray, phrases: np.ndarray, buckets: int) -> pa.Table:
+    """The phrases that one more word makes of ``phrases`` (their ids), dealt into buckets. A key is the word's id and the old phrase's."""
     old, word, start, count = extend(before, low, high)
-    columns = [np.full(len(old), block), start.astype(np.int32), count.astype(np.int32), ids[word], *(w[old] for w in phrases)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in _counted(len(phrases) + 1).split(", ")])
+    keys = ids[word].astype(np.int64) << 31 | phrases[old]
+    bucket = ((keys * 0x2545F4914F6CDD1D >> 33) % buckets).astype(np.int32)
+    order = np.lexsort((keys, bucket))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+    return _table([(block, b, packed(np.diff(keys[o], prepend=0), "<i8"), packed(count[o], "<i4"), packed(start[o], "<i4")) for b, o in parts], COUNTED)
+
+
+def sum_counts(counted: pa.Table, least: int, buckets: int) -> pa.Table:
+    """Sum a bucket's counts by phrase, and number the phrases that reach ``least``."""
+    rows = counted.to_pylist()
+    keys = [np.cumsum(unpacked(r["keys"], "<i8")) for r in rows]
+    counts = [unpacked(r["counts"], "<i4") for r in rows]
+    phrases, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(place, np.concatenate(counts), len(phrases)).astype(np.int64)  # exact below 2^53
+    number = np.where(sums >= least, np.cumsum(sums >= least) - 1, -1)
+    number[number >= 0] = number[number >= 0] * buckets + rows[0]["bucket"]
+    own = np.split(number[place], np.cumsum([len(k) for k in keys])[:-1])
+    told = [(r["block"], packed(n[n >= 0], "<i4"), packed(c[n >= 0], "<i4"), packed(unpacked(r["starts"], "<i4")[n >= 0], "<i4"), None) for r, n, c in zip(rows, own, counts) if (n >= 0).any()]
+    frequent = number >= 0
+    return _table([*told, (-1, packed(number[frequent], "<i4"), packed(sums[frequent], "<i8"), None, packed(phrases[frequent], "<i8"))], TOLD)
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -101,31 +141,38 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
                     texts.setdefault(lang, []).append(text)
                 sequence, words = word_sequence(texts)
                 langs = [lang for lang, own in words for _ in range(len(own))]
-                columns = [[block], [sequence.astype("<i4").tobytes()], [langs], [[w for _, own in words for w in own.to_pylist()]], [np.bincount(sequence)[1:]]]
+                columns = [[block], [packed(sequence, "<i4")], [langs], [[w for _, own in words for w in own.to_pylist()]], [np.bincount(sequence)[1:]]]
                 kinds = [pa.int64(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "sequence", "lang", "word", "n"])
                 start, block = stop, block + 1
 
     def build(own: pa.Table, told: pa.Table) -> pa.Table:
-        sequence = np.frombuffer(own["sequence"][0].as_py(), "<i4")
+        sequence = unpacked(own["sequence"][0].as_py(), "<i4")
         ids = np.sort(told["id"].to_numpy())
         number = np.zeros(sequence.max(initial=0) + 1, np.int32)  # rare words end a phrase too
         number[told["place"].to_numpy() + 1] = np.searchsorted(ids, told["id"].to_numpy()) + 1
-        before = transform(number[sequence]).astype("<i4")
-        return pa.table({"block": own["block"], "before": pa.array([before.tobytes()]), "ids": pa.array([np.concatenate([[0], ids]).astype("<i4").tobytes()])})
+        before = transform(number[sequence])
+        return pa.table({"block": own["block"], "before": pa.array([packed(before, "<i4")]), "ids": pa.array([packed(np.concatenate([[0], ids]), "<i4")])})
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            before, ids = np.frombuffer(row["before"], "<i4"), np.frombuffer(row["ids"], "<i4")
+        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            before, ids = unpacked(row["before"], "<i4"), unpacked(row["ids"], "<i4")
             ends = np.cumsum(np.bincount(before, minlength=len(ids)))
-            yield _longer(row["block"], before, ids, ends[:-1], ends[1:], [ids[1:]])
+            yield from _longer(row["block"], before, ids, ends[:-1], ends[1:], ids[1:], buckets).to_batches()
 
     def grow(own: pa.Table, told: pa.Table) -> pa.Table:
-        told = told.sort_by("start")
-        low = told["start"].to_numpy().astype(np.int64)
-        phrases = [told[name].to_numpy() for name in told.column_names if name.startswith("w")]
-        before, ids = (np.frombuffer(own[name][0].as_py(), "<i4") for name in ("before", "ids"))
-        return pa.Table.from_batches([_longer(own["block"][0].as_py(), before, ids, low, low + told["count"].to_numpy(), phrases)])
+        start, count, phrases = (np.concatenate([np.zeros(0, np.int32), *(unpacked(x.as_py(), "<i4") for x in told[name])]) for name in ("starts", "counts", "ids"))
+        if not own.num_rows or not len(start):
+            return _table([], COUNTED)
+        order = np.argsort(start)
+        low = start[order].astype(np.int64)
+        before, ids = (unpacked(own[name][0].as_py(), "<i4") for name in ("before", "ids"))
+        return _longer(own["block"][0].as_py(), before, ids, low, low + count[order], phrases[order], buckets)
+
+    def phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            keys = unpacked(row["keys"], "<i8")
+            yield from pa.table({"id": unpacked(row["ids"], "<i4"), "word": keys >> 31, "old": keys & (1 << 31) - 1, "a": unpacked(row["counts"], "<i8")}).to_batches()
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     blocks = stored(rows.mapInArrow(read, SEQUENCES), "word-sequences")
@@ -133,19 +180,21 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     frequent = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "frequent-words")
     frequent = stored(rank_in_group(frequent, [], ["lang", "word"], "id").withColumn("id", F.col("id").cast("int")), "numbered-words")
     told = words.join(frequent, ["lang", "word"]).select("of", "place", "id")
-    index = stored(blocks.select("block", "sequence").join(told.select("of").distinct(), F.col("block") == F.col("of"), "left_semi").groupBy("block").cogroup(told.groupBy("of")).applyInArrow(build, INDEX), "block-indexes")
-    found = frequent.select(F.array("id").alias("ids"), "a")
-    counted = index.mapInArrow(pairs, _counted(2))
+    sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
+    buckets = (sizes.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 1
+    index = stored(blocks.select("block", "sequence").groupBy("block").cogroup(told.groupBy("of")).applyInArrow(build, INDEX), "block-indexes")
+    last = frequent.select("id", F.array("id").alias("ids"), "a")
+    found = last
+    counted = index.mapInArrow(pairs, COUNTED)
     for length in range(2, longest + 1):
-        counted = stored(counted, "counted-phrases")
-        names = [f"w{i}" for i in range(length)]
-        sums = stored(counted.groupBy(*names).agg(F.sum("count").alias("a")).where(F.col("a") >= least), "frequent-phrases")
-        found = found.union(sums.select(F.array(*names), "a"))
+        told = stored(counted.groupBy("bucket").applyInArrow(lambda bucket: sum_counts(bucket, least, buckets), TOLD), "frequent-phrases")
+        longer = told.where("block < 0").mapInArrow(phrase_rows, "id int, word long, old long, a long")
+        longer = longer.join(last.select(F.col("id").alias("of"), "ids"), F.col("old") == F.col("of"))
+        last = stored(longer.select("id", F.concat(F.array(F.col("word").cast("int")), "ids").alias("ids"), "a"), "phrases")
+        found = found.union(last)
         if length < longest:
-            kept = counted.join(sums, names, "left_semi").withColumnRenamed("block", "of")
-            own = index.join(kept.select("of").distinct(), F.col("block") == F.col("of"), "left_semi")
-            counted = own.groupBy("block").cogroup(kept.groupBy("of")).applyInArrow(grow, _counted(length + 1))
-    return found, frequent.select("id", "lang", "word"), words.groupBy("lang").agg(F.sum("n").alias("n"))
+            counted = index.groupBy("block").cogroup(told.where("block >= 0").withColumnRenamed("block", "of").groupBy("of")).applyInArrow(grow, COUNTED)
+    return found.select("ids", "a"), frequent.select("id", "lang", "word"), sizes
 
 
 def association(a: str, n: str, l: str, r: str) -> Column:
