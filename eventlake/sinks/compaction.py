@@ -50,7 +50,7 @@ def ledger_files(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
 def days_to_write(objects: DataFrame, ledger: DataFrame | None, mode: str) -> DataFrame:
     """Days to (re)write, with their convertible files.
 
-    On a day in the ledger, a file is late if the ledger lacks it, whatever its date. Other finished days are known
+    On a day in the ledger, a file is late if the ledger lacks it or has it as it was before a later change. Other finished days are known
     from the listing only, so there a file is late if it changed after the output was written.
     """
     files = convertible_files(objects)
@@ -66,7 +66,7 @@ def days_to_write(objects: DataFrame, ledger: DataFrame | None, mode: str) -> Da
     elif mode == REFRESH:
         late = files.join(F.broadcast(listed), DAY).filter(F.col("modified_at") > F.col("processed_at")).select(*DAY)
         if ledger is not None:
-            missed = files.join(F.broadcast(converted_days), DAY, "left_semi").join(ledger.select("path"), "path", "left_anti")
+            missed = files.join(F.broadcast(converted_days), DAY, "left_semi").join(ledger.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
             late = late.unionByName(missed.select(*DAY))
         chosen = fresh.unionByName(late).distinct()
     else:
@@ -101,7 +101,7 @@ def compact_raw_zone(
         )
         write_processed(clean_events(raw).select(*PROCESSED_SCHEMA.fieldNames()), processed_root)
         metrics = obs.get
-        ledger = todo.select(*DAY, "path", F.current_timestamp().alias("processed_at"))
+        ledger = todo.select(*DAY, "path", "modified_at", F.current_timestamp().alias("processed_at"))
         ledger.write.mode("append").parquet(ledger_dir)
         processed = read_processed(spark, processed_root)
         written = processed.join(F.broadcast(days), DAY, "left_semi").select(*processed.columns)

@@ -40,6 +40,21 @@ def test_refresh_picks_up_a_file_that_the_first_run_did_not_list(spark, sf001, s
     assert run(t.lake_objects).days == 0
 
 
+def test_refresh_converts_a_changed_file_again(spark, scratch):
+    path = "data/raw/events/year=2025/month=05/day=01/events_a.jsonl"
+    event = '{"event_id": "%s", "event_type": "click", "timestamp": "2025-05-01"}'  # made up for the test
+
+    def run(ids, changed):
+        lines = spark.createDataFrame([(path, event % i) for i in ids], "path string, line string")
+        objects = spark.sql(f"select '{path}' as path, 1L as size_bytes, timestamp'{changed}' as modified_at")
+        return compaction.compact_raw_zone(spark, lines, objects, f"{scratch}/p", f"{scratch}/l", compaction.REFRESH)
+
+    assert run("a", "2025-05-02").days == 1
+    assert run("a", "2025-05-02").days == 0
+    assert {r["event_id"] for r in run("ab", "2025-05-03").written.collect()} == {"a", "b"}
+    assert run("ab", "2025-05-03").days == 0
+
+
 def test_new_checkpoint_does_not_replace_landed_data(spark, sf001, scratch):
     records = Tables(spark, sf001).topic_records
     whole = ingest.IngestLayout(f"{scratch}/lake")
