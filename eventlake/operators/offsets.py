@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OFFSET_BLOCK = 1 << 16
+HOUR_MICROS = 3_600_000_000
 
 
 def _latest_commits(commits: DataFrame) -> DataFrame:
@@ -94,3 +95,52 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
             (F.col("previous_offset") - F.col("committed_offset")).alias("rewind"),
         )
     )
+
+
+def retention_losses(records: DataFrame, commits: DataFrame, days: int = 7) -> DataFrame:
+    """Records that expired ``days`` after their arrival before a consumer group had committed an offset beyond them.
+
+    Returns ``group_id, topic, partition, expired, lost, first_lost, last_lost`` for every group and topic partition.
+    Records are summed up by the hour of their expiry. A group's highest commit before and after that hour tells for most
+    hours that all or none of their records were lost; only the records of the other hours are compared one by one.
+    """
+    at = ["group_id", "topic", "partition"]
+    place = ["topic", "partition", "hour"]
+    now = records.agg(F.max("timestamp")).scalar()
+    expiry = F.col("timestamp") + F.expr(f"INTERVAL {days} DAYS")
+    aged = records.select("topic", "partition", "offset", "timestamp", F.unix_micros(expiry).alias("micros"), (expiry <= now).alias("gone"))
+    aged = aged.withColumn("hour", F.floor(F.col("micros") / HOUR_MICROS))
+    marks = commits.select(*at, "committed_offset", F.unix_micros("committed_at").alias("micros"))
+    marks = marks.withColumn("hour", F.floor(F.col("micros") / HOUR_MICROS))
+
+    # One row for each partition and hour, and a consumer group is a matter of configuration: both sides are small.
+    hours = aged.groupBy(*place).agg(
+        F.count_if("gone").alias("n"),
+        F.min(F.when(F.col("gone"), F.col("offset"))).alias("low"),
+        F.max(F.when(F.col("gone"), F.col("offset"))).alias("high"),
+        F.min(F.when(F.col("gone"), F.col("timestamp"))).alias("first"),
+        F.max(F.when(F.col("gone"), F.col("timestamp"))).alias("last"),
+    )
+    asked = hours.crossJoin(commits.select("group_id").distinct())
+    timeline = asked.join(marks.groupBy(*at, "hour").agg(F.max("committed_offset").alias("top")), [*at, "hour"], "full")
+    earlier = Window.partitionBy(*at).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = timeline.withColumn("before", F.max("top").over(earlier)).filter(F.col("n").isNotNull())
+    none_lost = F.coalesce(F.col("before") > F.col("high"), F.col("n") == 0)
+    all_lost = F.coalesce(F.greatest("before", "top") <= F.col("low"), F.lit(True))
+    judged = timeline.withColumn("lost", F.when(none_lost, 0).when(all_lost, F.col("n")))
+
+    open_hours = judged.filter(F.col("lost").isNull()).select(*at, "hour", "before")
+    single = aged.filter("gone").join(open_hours, place).select(*at, "hour", "micros", "before", "offset", "timestamp", F.lit(None).cast("bigint").alias("committed_offset"))
+    inside = marks.join(open_hours.drop("before"), [*at, "hour"], "left_semi")
+    sweep = Window.partitionBy(*at, "hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    swept = single.unionByName(inside, allowMissingColumns=True).withColumn("mark", F.greatest("before", F.max("committed_offset").over(sweep)))
+    missed = swept.filter(F.col("offset").isNotNull() & ~F.coalesce(F.col("mark") > F.col("offset"), F.lit(False)))
+
+    whole = judged.select(*at, "n", F.coalesce("lost", F.lit(0)).alias("lost"), *[F.when(F.col("lost") > 0, F.col(c)).alias(c) for c in ("first", "last")])
+    parts = missed.select(*at, F.lit(0).alias("n"), F.lit(1).alias("lost"), F.col("timestamp").alias("first"), F.col("timestamp").alias("last"))
+    return whole.unionByName(parts).groupBy(*at).agg(
+        F.sum("n").cast("bigint").alias("expired"),
+        F.sum("lost").cast("bigint").alias("lost"),
+        F.min("first").alias("first_lost"),
+        F.max("last").alias("last_lost"),
+    )

@@ -67,3 +67,23 @@ def blocked_previous(
         .withColumn(out, F.coalesce(F.col("__lag"), F.col("__prev_bmax")))
         .drop(_BLK, "__lag", "__prev_bmax")
     )
+
+
+def blocked_running_max(
+    df: DataFrame, keys: Sequence[str], block: Column, order: str, value: str, out: str, inclusive: bool = False
+) -> DataFrame:
+    """Add ``out``: the greatest non-null ``value`` among rows of ``keys`` with a lower ``order`` (or, if ``inclusive``, an equal one).
+
+    ``order`` is a bigint column and ``block`` must never decrease along it. Keys must not be null.
+    """
+    keyed = df.withColumn(_BLK, block)
+    tops = keyed.groupBy(*keys, _BLK).agg(F.max(value).alias("__top"))
+    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select(*keys, _BLK, F.max("__top").over(earlier).alias("__before"))
+    inner = Window.partitionBy(*keys, _BLK).orderBy(order).rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return (
+        keyed.withColumn("__inner", F.max(value).over(inner))
+        .join(tops, [*keys, _BLK])
+        .withColumn(out, F.greatest("__inner", "__before"))
+        .drop(_BLK, "__inner", "__before")
+    )

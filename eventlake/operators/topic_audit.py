@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.jsontext import EVENT_FIELDS, event_fields, field_types
 from eventlake.functions.timeparse import parse_event_time
 from eventlake.operators.batches import OFFSET_BLOCK
-from eventlake.operators.decode import with_decoded
-from eventlake.operators.ordering import blocked_previous
+from eventlake.operators.decode import RECORD_ID, with_decoded
+from eventlake.operators.ordering import blocked_previous, blocked_running_max
 
 MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
@@ -138,3 +138,25 @@ def payload_field_inventory(records: DataFrame) -> DataFrame:
     return fields.groupBy("field", "json_type").agg(
         F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     ).select("field", "json_type", F.col("field").isin(*EVENT_FIELDS).alias("documented"), "records", "first_seen", "last_seen")
+
+
+def key_order_audit(records: DataFrame) -> DataFrame:
+    """Per record key: how many partitions its events lie in, and how many arrive after a later event of the same partition.
+
+    Only decodable records with a key and a usable event time count. ``max_step_back_s`` is the longest step back in time.
+    """
+    decoded = with_decoded(records.filter(F.col("key").isNotNull())).filter(F.col("reject_reason").isNull())
+    event_time = parse_event_time(event_fields(F.col("payload")).getField("timestamp"))
+    timed = decoded.select("key", *RECORD_ID, F.unix_micros(event_time.cast("timestamp")).alias("micros")).filter("micros IS NOT NULL")
+    block = F.floor(F.col("offset") / OFFSET_BLOCK)
+    placed = blocked_running_max(timed, ["key", "topic", "partition"], block, "offset", "micros", "latest")
+    back = F.when(F.col("latest") > F.col("micros"), F.col("latest") - F.col("micros"))
+    per_partition = placed.groupBy("key", "topic", "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.count(back).alias("late"), F.max(back).alias("back")
+    )
+    return per_partition.groupBy("key").agg(
+        F.sum("n").alias("records"),
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("late").alias("out_of_order"),
+        (F.coalesce(F.max("back"), F.lit(0)) / 1_000_000).alias("max_step_back_s"),
+    )

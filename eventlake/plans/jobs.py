@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators import batches, decode
+from eventlake.operators import batches, dead_letters, decode, lake_audit, replays, validation
 from eventlake.operators.lake import convertible_files
 from eventlake.plans.common import Tables
 from eventlake.session import new_work_dir
-from eventlake.sinks import compaction, erasure, landing, merge, redrive, writers
-from eventlake.sources.topic import TOPIC_COLUMNS, publish_records
-from eventlake.streaming.retry import producer_policy, write_or_dead_letter
+from eventlake.sinks import compaction, erasure, landing, merge, producer, redrive, writers
+from eventlake.sources.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, publish_records
+from eventlake.streaming.retry import producer_policy
 
 
 def _compact(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
@@ -69,8 +69,8 @@ def merge_events_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = convertible_files(t.lake_objects).select(F.col("path"), "modified_at")
     events = t.clean_events().join(files, "path").withColumnRenamed("path", "source_path")
     table = new_work_dir(spark, "events-by-id")
-    merged = merge.merge_by_id(spark, table, events)
-    return merged.drop("modified_at")
+    merge.merge_by_id(events).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).drop("modified_at")
 
 
 def _landed_batches(records: DataFrame) -> DataFrame:
@@ -90,14 +90,17 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = _landed_batches(Tables(spark, tables_dir).topic_records)
     root = new_work_dir(spark, "landed")
     landing.land_payloads(landed, f"{root}/data/raw/events")
-    landing.batch_receipts_for(landed).write.mode("overwrite").parquet(f"{root}/_receipts")
-    return landing.read_landed(spark, f"{root}/data/raw/events")
+    written = landing.read_landed(spark, f"{root}/data/raw/events")
+    landing.batch_receipts_for(written).write.mode("overwrite").parquet(f"{root}/_receipts")
+    return written
 
 
 def idempotent_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every batch twice under the same batch ids; the zone equals a single landing."""
-    landed = _landed_batches(Tables(spark, tables_dir).topic_records)
-    root = f"{new_work_dir(spark, 'landed-twice')}/data/raw/events"
+    work = new_work_dir(spark, "landed-twice")
+    _landed_batches(Tables(spark, tables_dir).topic_records).write.parquet(f"{work}/batches")
+    landed = spark.read.parquet(f"{work}/batches")
+    root = f"{work}/data/raw/events"
     landing.land_payloads(landed, root)
     landing.land_payloads(landed, root)
     return landing.read_landed(spark, root)
@@ -120,16 +123,17 @@ def write_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*TOPIC_COLUMNS)
 
 
-def produce_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode cleaned raw-zone events keyed by user, route them in order of event time, and publish in batches of 100 with retries.
+def produce_events(spark: SparkSession, tables_dir: str, message_limit: int = dead_letters.MESSAGE_LIMIT) -> DataFrame:
+    """Encode cleaned raw-zone events keyed by user, route them in order of event time, and send them in batches of 100.
 
-    The publish job is retried with the producer's waits and, if it still
-    fails, every batch goes to the dead-letter folder instead.
+    Each batch is tried three times. One that still fails goes to the dead letters alone. The outcomes of all batches lie
+    beside the topic. Returns the published records.
     """
     events = Tables(spark, tables_dir).clean_events()
     wire = batches.encode_records(events, keep=["event_timestamp"])
     numbered = batches.route_records(wire, 12, "event_timestamp", ["event_id", "value"])
-    records = numbered.select(
+    work = new_work_dir(spark, "produce")
+    numbered.select(
         "key",
         "value",
         F.lit("events").alias("topic"),
@@ -138,23 +142,15 @@ def produce_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
         F.floor(F.col("offset") / batches.PRODUCER_BATCH).alias("batch_no"),
-    ).persist()
-    work = new_work_dir(spark, "produce")
-    try:
-        count = records.count()
-        write_or_dead_letter(
-            spark,
-            lambda attempt: publish_records(records, f"{work}/topic", batches.PRODUCER_BATCH),
-            lambda error: records.write.mode("overwrite").partitionBy("partition", "batch_no").parquet(f"{work}/dead_letters"),
-            batch_id=work.rsplit("-", 1)[-1],
-            event_count=count,
-            policy=producer_policy(),
-            attempts_dir=f"{work}/_attempts",
-        )
-    finally:
-        records.unpersist()
-    published = spark.read.parquet(f"{work}/topic")
-    return published.select(*TOPIC_COLUMNS, F.floor(F.col("offset") / batches.PRODUCER_BATCH).alias("batch_no"))
+    ).write.parquet(f"{work}/outbox")
+    records = spark.read.parquet(f"{work}/outbox")
+    sender = producer.SegmentSender(f"{work}/topic", message_limit)
+    producer.send_batches(records, sender, producer_policy()).write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    unsent = records.join(outcomes.filter(~F.col("ok")), producer.BATCH, "left_semi").withColumn("payload", F.col("value").cast("string"))
+    dead_letters.envelope_messages(dead_letters.producer_dead_letters(unsent), "failed_events").write.parquet(f"{work}/dead_letters")
+    sent = spark.read.schema(TOPIC_SCHEMA).parquet(f"{work}/topic")
+    return sent.withColumn("batch_no", F.floor(F.col("offset") / batches.PRODUCER_BATCH))
 
 
 def erase_user_events(spark: SparkSession, tables_dir: str, users: tuple[str, ...] = ("user_1", "1")) -> DataFrame:
@@ -171,3 +167,43 @@ def erase_user_events(spark: SparkSession, tables_dir: str, users: tuple[str, ..
     erasure.erase_processed(spark, f"{work}/processed", writers.PROCESSED_SCHEMA, users, f"{work}/_processed")
     erasure.erase_dead_letters(t.dlq_records, users).write.parquet(f"{work}/dead_letters")
     return erasure.read_raw_zone(spark, f"{work}/raw")
+
+
+def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split raw events into valid ones and a quarantine of those that break the event format; returns the quarantine.
+
+    Both lie under one folder, with the number of violations per field beside them.
+    """
+    checked = validation.check_events(Tables(spark, tables_dir).raw_lines_convertible())
+    work = new_work_dir(spark, "validated")
+    checked.withColumn("valid", F.size("violations") == 0).write.partitionBy("valid").parquet(f"{work}/events")
+    written = spark.read.schema("path string, line string, violations array<string>, valid boolean").parquet(f"{work}/events")
+    quarantine = written.filter(~F.col("valid")).drop("valid")
+    validation.violations_per_field(quarantine).write.parquet(f"{work}/violations_per_field")
+    return quarantine
+
+
+def retire_replayed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move files that only repeat an earlier file out of the raw zone; returns them with the file that they repeat."""
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "replays")
+    replays.file_contents(t.raw_lines).write.parquet(f"{work}/contents")
+    replays.replayed_files(spark.read.parquet(f"{work}/contents"), t.lake_objects).write.parquet(f"{work}/report")
+    found = spark.read.parquet(f"{work}/report")
+    erasure.write_raw_zone(t.raw_lines.join(found, "path", "left_semi"), f"{work}/retired")
+    erasure.write_raw_zone(t.raw_lines.join(found, "path", "left_anti"), f"{work}/raw")
+    return found
+
+
+def topic_lake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the topic's events by day and place, land the lost ones, and report records without an event id."""
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "lake-audit")
+    lake_audit.landing_events(t.topic_records).write.parquet(f"{work}/landing")
+    landing_events = spark.read.parquet(f"{work}/landing")
+    lake_audit.locate_events(landing_events, t.raw_events(), t.dlq_records).write.parquet(f"{work}/located")
+    located = spark.read.parquet(f"{work}/located")
+    lost = located.filter(F.col("place") == "lost").withColumn("batch_id", F.lit("restored"))
+    landing.land_payloads(lost, f"{work}/data/raw/events")
+    landing_events.filter(F.col("event_id").isNull()).select(*decode.RECORD_ID).write.parquet(f"{work}/without_event_id")
+    return lake_audit.events_per_place(located)

@@ -131,3 +131,7 @@ def daily_type_summary_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.user_retention(Tables(spark, tables_dir).clean_events())
+
+
+def cross_device_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cross_device_purchases(Tables(spark, tables_dir).clean_events())

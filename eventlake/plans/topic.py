@@ -91,32 +91,36 @@ def dlq_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dead_letters.dlq_reconciliation(t.delivery_attempts, t.dlq_records)
 
 
-def _write_envelopes(spark: SparkSession, envelopes: DataFrame, key: F.Column, name: str) -> DataFrame:
-    """Publish envelopes to a file-backed dead-letter topic as (key, value) JSON records; return them."""
-    out = new_work_dir(spark, name)
-    envelopes.select(key.cast("binary").alias("key"), F.to_json(F.struct(*envelopes.columns)).cast("binary").alias("value")).write.mode(
-        "overwrite"
-    ).parquet(out)
-    return spark.read.parquet(out)
+def _write_envelopes(spark: SparkSession, envelopes: DataFrame, events: str, name: str) -> DataFrame:
+    """Pack once, publish the envelopes to a file-backed dead-letter topic, and return them."""
+    work = new_work_dir(spark, name)
+    envelopes.write.parquet(f"{work}/packed")
+    packed = spark.read.parquet(f"{work}/packed")
+    dead_letters.envelope_messages(packed, events).write.parquet(f"{work}/topic")
+    return packed
 
 
 def consumer_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes for the consumer batches (N = 1,000) that hold a record with no usable date."""
     failed = dead_letters.failed_batches_with_bad_dates(Tables(spark, tables_dir).topic_records, batches.CONSUMER_BATCH)
     envelopes = dead_letters.consumer_dead_letters(failed, "Batch holds an event without a valid date", "lake-ingest")
-    written = _write_envelopes(spark, envelopes, F.col("batch_id"), "consumer-dlq")
-    schema = "batch_id string, chunk int, event_count bigint, events array<string>, error string, original_topic string, consumer_group string"
-    return written.select(F.from_json(F.col("value").cast("string"), schema).alias("e")).select("e.*")
+    return _write_envelopes(spark, envelopes, "events", "consumer-dlq")
 
 
 def producer_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes for the producer batches (N = 100) that hold a record with no usable date."""
     failed = dead_letters.failed_batches_with_bad_dates(Tables(spark, tables_dir).topic_records, batches.PRODUCER_BATCH)
-    envelopes = dead_letters.producer_dead_letters(failed)
-    key = F.format_string("%.6f", F.unix_micros(F.current_timestamp()) / 1_000_000)
-    written = _write_envelopes(spark, envelopes, key, "producer-dlq")
-    schema = "partition int, batch_no bigint, chunk int, event_count bigint, failed_events array<string>, error string, producer_topic string"
-    return written.select(F.from_json(F.col("value").cast("string"), schema).alias("e")).select("e.*")
+    return _write_envelopes(spark, dead_letters.producer_dead_letters(failed), "failed_events", "producer-dlq")
+
+
+def retention_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that expired after seven days before a consumer group had read them."""
+    t = Tables(spark, tables_dir)
+    return offsets.retention_losses(t.topic_records, t.offset_commits)
+
+
+def key_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topic_audit.key_order_audit(Tables(spark, tables_dir).topic_records)
 
 
 def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

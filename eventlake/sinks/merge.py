@@ -1,54 +1,25 @@
 """Upserting events into a table keyed by event id.
 
-The table is a series of immutable Parquet versions under one folder. A merge
-reads the latest version, adds the new rows, keeps per event id the row from
-the last file applied (greatest ``(modified_at, source_path)``, then the
-greatest row, so the choice is deterministic), and writes the next version.
-The reduction is a ``max`` over a struct, which combines map-side, so an id
-with many copies never gathers in one task. Applying the same files again
-yields the same table.
+Per event id the row from the last file applied stays (greatest ``modified_at``,
+then ``source_path``, then the greatest row, so that reruns agree). The choice is
+a ``max`` over a struct, which combines map-side: an id with many copies never
+gathers in one task. Applying the same files again gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ORDER = ["modified_at", "source_path"]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+def merge_by_id(updates: DataFrame, current: DataFrame | None = None, key: str = "event_id") -> DataFrame:
+    """``current`` with the rows of ``updates`` inserted, or put in place of older rows with the same key.
 
-
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]}")
-
-
-def merge_by_id(spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "event_id") -> DataFrame:
-    """Merge ``updates`` (with ``modified_at`` and ``source_path``) into the table; return the new version."""
-    current = read_latest(spark, table_dir)
+    Both have ``modified_at`` and ``source_path``. Write the result to another place than ``current`` is read from.
+    """
     rows = updates if current is None else current.unionByName(updates)
     rest = [c for c in rows.columns if c not in (key, *_ORDER)]
-    merged = rows.groupBy(key).agg(F.max(F.struct(*_ORDER, *rest)).alias("row")).select(
-        key, *[F.col(f"row.{c}").alias(c) for c in (*rest, *_ORDER)]
-    )
-    versions = _versions(spark, table_dir)
-    target = f"{table_dir}/version={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("error").parquet(target)
-    return spark.read.parquet(target)
+    latest = rows.groupBy(key).agg(F.max(F.struct(*_ORDER, *rest)).alias("row"))
+    return latest.select(key, *[F.col(f"row.{c}").alias(c) for c in (*rest, *_ORDER)])

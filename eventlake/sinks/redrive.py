@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,10 @@ class RedriveRun:
 def _handled(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(ledger_dir)
-    except Exception:  # no ledger yet: no envelope handled
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # no ledger yet: no envelope handled
+            return None
+        raise
 
 
 def redrive_dead_letters(

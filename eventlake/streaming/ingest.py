@@ -6,7 +6,8 @@ Each micro-batch is decoded and classified on the executors, then written by
 * landed payloads as JSON lines under ``year/month/day/batch_id`` in the raw
   zone, plus a landing index (topic, partition, offset, day, batch) in Parquet;
 * rejects, with topic, partition, offset and reason, in their own table;
-* one metrics row per micro-batch.
+* one metrics row per micro-batch: its time, duration and counters, whether it was
+  saved or failed. A failed batch that is replayed later has a row for each outcome.
 
 The batch id is ``<stream tag>-<epoch>``; the tag is the id that Spark keeps in the
 checkpoint, so a replayed epoch after a restart gets the same id and
@@ -21,20 +22,23 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.operators.dead_letters import pack_batches
+from eventlake.operators.dead_letters import envelope_messages, pack_batches
 from eventlake.operators.decode import RECORD_ID, with_landing_decision
 from eventlake.sinks.landing import land_payloads
-from eventlake.streaming.retry import RetryPolicy, consumer_policy, write_or_dead_letter
+from eventlake.streaming.retry import BatchWriteFailed, RetryPolicy, consumer_policy, write_or_dead_letter
 
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
         T.StructField("epoch", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("seconds", T.DoubleType()),
         T.StructField("input_records", T.LongType()),
         T.StructField("landed", T.LongType()),
         T.StructField("rejected", T.LongType()),
@@ -93,8 +97,8 @@ def stream_tag(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(metadata)["id"].replace("-", "")
 
 
-def _overwrite_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def _overwrite_batch(df: DataFrame, path: str, *keys: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *keys).parquet(path)
 
 
 def ingest_batch(
@@ -104,9 +108,9 @@ def ingest_batch(
     layout: IngestLayout,
     policy: RetryPolicy,
     consumer_group: str = "lake-ingest",
-    fail_write: Callable[[int, int], None] | None = None,
 ) -> None:
     """Decode, classify and write one micro-batch (the body of ``foreachBatch``)."""
+    started = datetime.now(timezone.utc)
     batch_id = f"{stream_tag(spark, layout.checkpoint)}-{epoch:010d}"
     decided = with_landing_decision(batch).withColumn("batch_id", F.lit(batch_id)).persist()
     try:
@@ -118,39 +122,34 @@ def ingest_batch(
         n_landed = int(counts.get(None, 0))
 
         def write(attempt: int) -> None:
-            if fail_write is not None:
-                fail_write(epoch, attempt)
             land_payloads(landed, layout.raw)
             _overwrite_batch(landed.select(*RECORD_ID, "year", "month", "day", "payload", "batch_id"), layout.index)
             _overwrite_batch(rejects, layout.rejects)
 
         def dead_letter(error: str) -> None:
-            pack_batches(decided.filter(F.col("payload").isNotNull()), ["batch_id", "topic", "partition"]).select(
+            packed = pack_batches(landed, ["batch_id", "topic", "partition"]).select(
                 "batch_id",
                 "events",
                 F.lit(error).alias("error"),
-                (F.unix_micros(F.current_timestamp()) / 1_000_000).alias("timestamp"),
-                F.lit("events").alias("original_topic"),
+                F.col("topic").alias("original_topic"),
                 F.lit(consumer_group).alias("consumer_group"),
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(
-                layout.dead_letters
             )
-
-        saved = write_or_dead_letter(spark, write, dead_letter, batch_id, n_landed, policy, layout.attempts)
-        rejected = sum(v for k, v in counts.items() if k is not None)
-        metrics = [
-            (
-                batch_id,
-                int(epoch),
-                int(sum(counts.values())),
-                n_landed if saved else 0,
-                int(rejected),
-                int(counts.get("bad_timestamp", 0)),
-                int(rejected - counts.get("bad_timestamp", 0)),
-                bool(saved),
-            )
-        ]
-        _overwrite_batch(spark.createDataFrame(metrics, METRICS_SCHEMA).coalesce(1), layout.metrics)
+            messages = envelope_messages(packed, "events")
+            _overwrite_batch(messages.withColumn("batch_id", F.lit(batch_id)), layout.dead_letters)
+
+        def log_metrics(saved: bool) -> None:
+            rejected = sum(v for k, v in counts.items() if k is not None)
+            bad_times = counts.get("bad_timestamp", 0)
+            seconds = (datetime.now(timezone.utc) - started).total_seconds()
+            row = (batch_id, epoch, started, seconds, sum(counts.values()), n_landed if saved else 0, rejected, bad_times, rejected - bad_times, saved)
+            _overwrite_batch(spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1), layout.metrics, "saved")
+
+        try:
+            saved = write_or_dead_letter(spark, write, dead_letter, batch_id, n_landed, policy, layout.attempts)
+        except BatchWriteFailed:
+            log_metrics(False)
+            raise
+        log_metrics(saved)
     finally:
         decided.unpersist()
 
@@ -160,7 +159,6 @@ def start_ingest(
     layout: IngestLayout,
     policy: RetryPolicy | None = None,
     stop_after_epoch: int | None = None,
-    fail_write: Callable[[int, int], None] | None = None,
     available_now: bool = True,
 ):
     """Start the ingest query on a streaming topic DataFrame; returns the ``StreamingQuery``.
@@ -172,7 +170,7 @@ def start_ingest(
     policy = policy or consumer_policy()
 
     def body(batch: DataFrame, epoch: int) -> None:
-        ingest_batch(spark, batch, epoch, layout, policy, fail_write=fail_write)
+        ingest_batch(spark, batch, epoch, layout, policy)
         if stop_after_epoch is not None and epoch == stop_after_epoch:
             raise StopIngest(f"stopped after writing epoch {epoch}")
 
@@ -204,4 +202,28 @@ def read_rejects(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def read_metrics(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return spark.read.schema(METRICS_SCHEMA).parquet(layout.metrics)
+    return spark.read.schema(METRICS_SCHEMA).parquet(layout.metrics).select(*METRICS_SCHEMA.fieldNames())
+
+
+def metrics_report(metrics: DataFrame, topic: DataFrame) -> DataFrame:
+    """The metrics of one stream with rate and lag, and a last row (null ``batch_id``) with the totals of what was saved.
+
+    ``lag`` counts the records of ``topic``, as it is now, that were not yet saved after the micro-batch. In the last row,
+    ``saved`` tells whether every micro-batch was saved in the end.
+    """
+    published = topic.agg(F.count(F.lit(1))).scalar()
+    counters = ["input_records", "landed", "rejected", "bad_timestamp", "undecodable"]
+    done = F.when(F.col("saved"), F.col("input_records")).otherwise(0)
+    # One row per micro-batch: a short table.
+    so_far = Window.partitionBy(F.substring_index("batch_id", "-", 1)).orderBy("epoch", "saved")
+    batches = metrics.withColumn("lag", published - F.sum(done).over(so_far))
+    total = metrics.agg(
+        F.lit(None).cast("string").alias("batch_id"),
+        F.lit(None).cast("bigint").alias("epoch"),
+        F.min("started_at").alias("started_at"),
+        F.sum("seconds").alias("seconds"),
+        *[F.coalesce(F.sum(F.when(F.col("saved"), F.col(c))), F.lit(0)).alias(c) for c in counters],
+        (F.count_distinct("epoch") == F.count_if("saved")).alias("saved"),
+    ).withColumn("lag", published - F.col("input_records"))
+    rate = F.try_divide("input_records", "seconds")
+    return batches.unionByName(total).withColumn("records_per_second", rate)
