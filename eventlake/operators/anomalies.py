@@ -14,23 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.jsontext import event_fields
-from eventlake.functions.text import strip_ws
-from eventlake.functions.timeparse import parse_event_time
-from eventlake.operators.decode import with_decoded
+from eventlake.operators.decode import timed_events
 
 Z_LIMIT = 3.5
 Z_SCALE = 0.6745
 
 
 def hourly_type_counts(records: DataFrame) -> DataFrame:
-    decoded = with_decoded(records).filter(F.col("reject_reason").isNull())
-    fields = event_fields(F.col("payload"))
-    events = decoded.select(
-        F.date_trunc("hour", parse_event_time(fields.getField("timestamp"))).alias("hour"),
-        strip_ws(fields.getField("event_type")).alias("event_type"),
-    ).filter(F.col("hour").isNotNull() & F.col("event_type").isNotNull())
-    return events.groupBy("event_type", "hour").agg(F.count(F.lit(1)).alias("records"))
+    events = timed_events(records).filter(F.col("event_type").isNotNull())
+    return events.groupBy("event_type", F.date_trunc("hour", "event_time").alias("hour")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def event_rate_anomalies(records: DataFrame) -> DataFrame:

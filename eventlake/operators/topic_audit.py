@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.jsontext import EVENT_FIELDS, event_fields, field_types
-from eventlake.functions.timeparse import parse_event_time
 from eventlake.operators.batches import OFFSET_BLOCK
-from eventlake.operators.decode import RECORD_ID, with_decoded
+from eventlake.operators.decode import RECORD_ID, timed_events, with_decoded
 from eventlake.operators.ordering import blocked_previous, blocked_running_max
 
 MINUTE_US = 60_000_000
@@ -54,9 +53,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
 
 def event_lateness(records: DataFrame) -> DataFrame:
     """Records per event date and delay bucket (broker time minus event time, UTC)."""
-    decoded = with_decoded(records).filter(F.col("reject_reason").isNull())
-    event_time = parse_event_time(event_fields(F.col("payload")).getField("timestamp"))
-    timed = decoded.select("timestamp", event_time.alias("event_time")).filter(F.col("event_time").isNotNull())
+    timed = timed_events(records)
     delay = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))
     bucket = (
         F.when(delay < 0, F.lit("ahead"))
@@ -145,9 +142,8 @@ def key_order_audit(records: DataFrame) -> DataFrame:
 
     Only decodable records with a key and a usable event time count. ``max_step_back_s`` is the longest step back in time.
     """
-    decoded = with_decoded(records.filter(F.col("key").isNotNull())).filter(F.col("reject_reason").isNull())
-    event_time = parse_event_time(event_fields(F.col("payload")).getField("timestamp"))
-    timed = decoded.select("key", *RECORD_ID, F.unix_micros(event_time.cast("timestamp")).alias("micros")).filter("micros IS NOT NULL")
+    events = timed_events(records.filter(F.col("key").isNotNull()))
+    timed = events.select("key", *RECORD_ID, F.unix_micros(F.col("event_time").cast("timestamp")).alias("micros"))
     block = F.floor(F.col("offset") / OFFSET_BLOCK)
     placed = blocked_running_max(timed, ["key", "topic", "partition"], block, "offset", "micros", "latest")
     back = F.when(F.col("latest") > F.col("micros"), F.col("latest") - F.col("micros"))
