@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.operators import anomalies, topic_audit
+from eventlake.plans import streams
 from eventlake.sources.topic import TOPIC_SCHEMA, publish_lanes
-from eventlake.streaming import queries
+from eventlake.streaming import ingest, queries
 
 START = datetime(2025, 5, 1)
 
@@ -33,3 +34,12 @@ def test_payloads_are_parsed_once(records, report):
     plan = report(records)._jdf.queryExecution().optimizedPlan().toString()
     scans = plan.count("LogicalRDD") + plan.count("LocalRelation")
     assert plan.lower().count("from_json") + plan.lower().count("jsontostructs") == scans
+
+
+def test_resumed_ingest_reads_the_rest_in_large_micro_batches(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "new_work_dir", lambda *_: scratch)
+    landed = streams.resume_ingest_after_stop(spark, sf001)
+    assert len(spark.read.parquet(f"{scratch}/topic").inputFiles()) > 8  # each was a micro-batch of its own
+    metrics = ingest.read_metrics(spark, ingest.IngestLayout(f"{scratch}/ingest"))
+    assert {r["epoch"] for r in metrics.collect()} == {0, 1, 2, 3, 4}
+    assert landed.count() == landed.select("topic", "partition", "offset").distinct().count() == metrics.agg({"landed": "sum"}).first()[0]
