@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import anomalies, topic_audit
 from eventlake.plans import streams
+from eventlake.plans.common import Tables
 from eventlake.sources.topic import TOPIC_SCHEMA, publish_lanes
 from eventlake.streaming import ingest, queries
 
@@ -43,3 +44,14 @@ def test_resumed_ingest_reads_the_rest_in_large_micro_batches(spark, sf001, scra
     metrics = ingest.read_metrics(spark, ingest.IngestLayout(f"{scratch}/ingest"))
     assert {r["epoch"] for r in metrics.collect()} == {0, 1, 2, 3, 4}
     assert landed.count() == landed.select("topic", "partition", "offset").distinct().count() == metrics.agg({"landed": "sum"}).first()[0]
+
+
+def test_a_file_with_one_row_group_is_spread_over_the_cores(spark, records, scratch):
+    records.coalesce(1).write.parquet(f"{scratch}/topic_records.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200b")  # many splits, of which one holds all rows
+    try:
+        table = Tables(spark, scratch).topic_records
+        per_task = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(per_task) == 60 and max(per_task) <= 30
