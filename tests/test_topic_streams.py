@@ -55,3 +55,10 @@ def test_a_file_with_one_row_group_is_spread_over_the_cores(spark, records, scra
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sum(per_task) == 60 and max(per_task) <= 30
+
+
+def test_payloads_are_parsed_after_the_records_are_spread(records):
+    plan = topic_audit.event_lateness(records.repartition(4))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Repartition 4")
+    assert "json_array" in above.lower() or "jsonarray" in above.lower()
+    assert "json" not in below.lower()
