@@ -25,9 +25,11 @@ def hourly_type_counts(records: DataFrame) -> DataFrame:
     return events.groupBy("event_type", F.date_trunc("hour", "event_time").alias("hour")).agg(F.count(F.lit(1)).alias("records"))
 
 
-def event_rate_anomalies(records: DataFrame) -> DataFrame:
-    """``event_type, hour, records, baseline, mad, z_score, anomaly`` for every hour of each type's span."""
-    counts = hourly_type_counts(records)
+def event_rate_anomalies(counts: DataFrame) -> DataFrame:
+    """``event_type, hour, records, baseline, mad, z_score, anomaly`` for every hour of each type's span.
+
+    ``counts`` are those of :func:`hourly_type_counts`. They are used several times, so write them down first.
+    """
     span = counts.groupBy("event_type").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(
         "event_type", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")

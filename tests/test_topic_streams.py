@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.operators import anomalies, topic_audit
-from eventlake.plans import streams
+from eventlake.plans import streams, topic
 from eventlake.plans.common import Tables
 from eventlake.sources.topic import TOPIC_SCHEMA, publish_lanes
 from eventlake.streaming import ingest, queries
@@ -62,3 +62,9 @@ def test_payloads_are_parsed_after_the_records_are_spread(records):
     above, below = plan.split("Repartition 4")
     assert "json_array" in above.lower() or "jsonarray" in above.lower()
     assert "json" not in below.lower()
+
+
+def test_rate_anomalies_read_the_topic_once(spark, sf001):
+    scored = topic.event_rate_anomalies(spark, sf001)
+    assert scored.count() > 0
+    assert all("hourly_counts" in file for file in scored.inputFiles())
