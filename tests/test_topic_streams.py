@@ -1,6 +1,7 @@
 """Streams over a topic: small micro-batches read side by side, and payloads parsed once. All records here are made up."""
 
 import json
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from eventlake.operators import anomalies, topic_audit
 from eventlake.plans import streams, topic
 from eventlake.plans.common import Tables
-from eventlake.sources.topic import TOPIC_SCHEMA, publish_lanes
+from eventlake.session import settings
+from eventlake.sources.topic import TOPIC_SCHEMA, publish_lanes, publish_records, read_topic_stream
 from eventlake.streaming import ingest, queries
 
 START = datetime(2025, 5, 1)
@@ -68,3 +70,13 @@ def test_rate_anomalies_read_the_topic_once(spark, sf001):
     scored = topic.event_rate_anomalies(spark, sf001)
     assert scored.count() > 0
     assert all("hourly_counts" in file for file in scored.inputFiles())
+
+
+def test_state_of_hourly_counts_has_few_partitions(spark, records, scratch):
+    publish_records(records, f"{scratch}/topic")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        queries.run_hourly_counts(read_topic_stream(spark, f"{scratch}/topic", 100), f"{scratch}/out", f"{scratch}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert queries.latest_hourly_counts(spark, f"{scratch}/out").agg({"records": "sum"}).first()[0] == 60
+    state = [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]
+    assert len(state) == queries.STATE_PARTITIONS
