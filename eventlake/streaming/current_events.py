@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from eventlake.functions.jsontext import EVENT_FIELDS, event_fields
 from eventlake.operators.clean import DAY, REQUIRED, clean_events
 from eventlake.operators.decode import RECORD_ID, with_landing_decision
+from eventlake.session import settings, state_settings
 from eventlake.sinks.partitions import read_partitions, replace_partitions
 from eventlake.sinks.writers import PROCESSED_SCHEMA
 
 ORDER = ["timestamp", *RECORD_ID]
 
+#: Partitions of the state, which has a row for each event: enough for the cores of a cluster.
+STATE_PARTITIONS = 48
+
 
 def _with_fields(records: DataFrame) -> DataFrame:
     """Landing decision, day, record order and the payload's fields as text; incomplete events get a reason too."""
@@ -55,15 +59,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def merge_updates(updates: DataFrame, epoch: int, root: str) -> None:
     """Put one micro-batch's events in place of their earlier versions, rewriting only the days that hold either."""
-    updates = updates.persist()
-    try:
-        updates.count()  # the state store keeps a batch's changes only if all of them are computed, also on a replay
-        touched = updates.select(F.explode("days").alias("day_")).select("day_.*").distinct()
-        before = read_events(updates.sparkSession, root).join(F.broadcast(touched), DAY, "left_semi")  # at most one row for each calendar day
-        rows = before.join(updates.select("event_id"), "event_id", "left_anti").unionByName(updates.drop("days"))
-        replace_partitions(rows.select(*PROCESSED_SCHEMA.fieldNames()), touched, DAY, f"{root}/events", f"{root}/_staged", epoch)
-    finally:
-        updates.unpersist()
+    # Written down, as each use would run the state store again. That also computes all changes, without which it keeps none.
+    written = f"{root}/_staged/updates"
+    updates.write.mode("overwrite").parquet(written)
+    updates = updates.sparkSession.read.schema(updates.schema).parquet(written)
+    touched = updates.select(F.explode("days").alias("day_")).select("day_.*").distinct()
+    before = read_events(updates.sparkSession, root).join(F.broadcast(touched), DAY, "left_semi")  # at most one row for each calendar day
+    rows = before.join(updates.select("event_id"), "event_id", "left_anti").unionByName(updates.drop("days"))
+    replace_partitions(rows.select(*PROCESSED_SCHEMA.fieldNames()), touched, DAY, f"{root}/events", f"{root}/_staged", epoch)
 
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +83,22 @@ def follow_topic(source: Callable[[], DataFrame], root: str, on_merged: Callable
     ``on_merged`` is called with each epoch after its rows are written and before its progress is committed.
     """
     def merge(updates: DataFrame, epoch: int) -> None:
-        merge_updates(updates, epoch, root)
+        # Streams switch adaptive execution off, and without it every task would write a file for each day.
+        with settings(updates.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            merge_updates(updates, epoch, root)
         if on_merged:
             on_merged(epoch)
 
-    events = latest_events(source()).writeStream.outputMode("update").foreachBatch(merge)
+    records = source()
+    events = latest_events(records).writeStream.outputMode("update").foreachBatch(merge)
     rejects = rejected_records(source()).writeStream.format("parquet").option("path", f"{root}/rejected")
-    for name, writer in (("events", events), ("rejected", rejects)):
-        writer.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(availableNow=True).start().awaitTermination()
+    running = []
+    try:
+        with settings(records.sparkSession, state_settings(records.sparkSession, STATE_PARTITIONS)):
+            for name, writer in (("events", events), ("rejected", rejects)):
+                running.append(writer.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(availableNow=True).start())
+        for query in running:
+            query.awaitTermination()
+    finally:
+        for query in running:
+            query.stop()
