@@ -80,3 +80,7 @@ def test_state_of_hourly_counts_has_few_partitions(spark, records, scratch):
     assert queries.latest_hourly_counts(spark, f"{scratch}/out").agg({"records": "sum"}).first()[0] == 60
     state = [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]
     assert len(state) == queries.STATE_PARTITIONS
+
+
+def test_number_of_resumed_segments_does_not_follow_a_long_topic():
+    assert [streams._resumed_segment(n) for n in (9_000, 900_000, 90_000_000)] == [1_000, 9_000, 100_000]
