@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.paths import raw_key
+from eventlake.session import settings
 
 LANDED = ["year", "month", "day", "batch_id"]
 _LANDED_PATH = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/batch_id=([^/]+)/[^/]+$"
@@ -36,7 +37,9 @@ def land_payloads(landed: DataFrame, root: str) -> None:
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Read a landed zone back: ``year, month, day, batch_id, payload`` from the folder names."""
-    text = spark.read.option("recursiveFileLookup", "true").text(root)
+    # There is a folder for each day and batch. Whole days are listed by tasks, not each folder by a task of its own.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}):
+        text = spark.read.option("recursiveFileLookup", "true").text(root)
     path = F.col("_metadata.file_path")
     return text.select(
         *[F.regexp_extract(path, _LANDED_PATH, i + 1).alias(c) for i, c in enumerate(LANDED)],

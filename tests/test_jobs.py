@@ -113,3 +113,20 @@ def test_ingest_resume_equals_uninterrupted(spark, sf001, scratch):
     assert landed + rejected == spark.read.parquet(topic).count()
     raw = landing.read_landed(spark, stopped.raw)
     assert raw.count() == landed
+
+
+def test_landed_folders_are_listed_by_one_job(spark, scratch):
+    days, batches = 5, 33
+    landed = spark.range(days * batches).selectExpr(
+        "cast(id as string) as payload", "'2025' as year", "'05' as month", f"concat('0', id % {days} + 1) as day", f"concat('b', id div {days}) as batch_id"
+    )
+    landing.land_payloads(landed, f"{scratch}/zone")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        zone = landing.read_landed(spark, f"{scratch}/zone")
+        jobs = context.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert sorted(zone.select(*landed.columns).collect()) == sorted(landed.collect())
