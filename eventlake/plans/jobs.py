@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.text import on_one_line
 from eventlake.operators import batches, dead_letters, decode, lake_audit, replays, validation
 from eventlake.operators.lake import convertible_files
 from eventlake.plans.common import Tables
@@ -77,7 +78,7 @@ def _landed_batches(records: DataFrame) -> DataFrame:
     batched = batches.assign_batches(records, batches.CONSUMER_BATCH, keep_payload=True)
     dated = decode.with_date_partitions(batched).filter(F.col("year").isNotNull())
     return dated.select(
-        F.regexp_replace(F.col("payload"), "\r\n|\r|\n", " ").alias("payload"),
+        on_one_line(F.col("payload")).alias("payload"),
         "year",
         "month",
         "day",

@@ -112,7 +112,8 @@ def ingest_batch(
     """Decode, classify and write one micro-batch (the body of ``foreachBatch``)."""
     started = datetime.now(timezone.utc)
     batch_id = f"{stream_tag(spark, layout.checkpoint)}-{epoch:010d}"
-    decided = with_landing_decision(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+    # Only what is written: the raw value would take as much memory again as the payload.
+    decided = with_landing_decision(batch).select(*RECORD_ID, "year", "month", "day", "payload", "reason", F.lit(batch_id).alias("batch_id")).persist()
     try:
         counts = {r["reason"]: r["n"] for r in decided.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
         landed = decided.filter(F.col("reason").isNull())

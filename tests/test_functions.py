@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.jsontext import is_json_object, is_single_json_value, json_reject_reason
 from eventlake.functions.murmur2 import kafka_partition
 from eventlake.functions.numbers import parse_amount
-from eventlake.functions.text import STRIP_CHARS, strip_ws
+from eventlake.functions.text import STRIP_CHARS, on_one_line, strip_ws
 from eventlake.functions.timeparse import date_prefix_parts, parse_event_time
 
 JSON_CASES = [
@@ -133,3 +133,14 @@ def test_no_python_in_cleaning_plan(spark, sf001):
 
     plan = Tables(spark, sf001).clean_events()._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_text_that_closes_the_array_early_is_no_json_value(spark):
+    texts = ["{},{}]", "1,2]", '{"a":1}]', "1],[2", "{}],0", '{"a":[1]}', '{"a":"]"}', "[1,2]", "{}", "1,2", "1,"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").where(is_single_json_value(F.col("t"))).collect()
+    assert [r["t"] for r in got] == ['{"a":[1]}', '{"a":"]"}', "[1,2]", "{}"]
+
+
+def test_line_breaks_become_one_space_each(spark):
+    rows = spark.createDataFrame([("a\r\nb\n\rc",), ("a b",), (None,)], "t string")
+    assert [r[0] for r in rows.select(on_one_line(F.col("t"))).collect()] == ["a b  c", "a b", None]
