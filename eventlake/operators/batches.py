@@ -90,20 +90,31 @@ def partition_by_key(records: DataFrame, partitions: int = 12) -> DataFrame:
     return numbered.select(*cols).unionByName(unkeyed.select(*cols))
 
 
-def route_records(records: DataFrame, partitions: int, time: str, order: Sequence[str]) -> DataFrame:
-    """Every record with the ``partition`` a keyed producer picks and its ``offset`` there, by ``time`` and then ``order``.
+def choose_partitions(records: DataFrame, partitions: int, order: Sequence[str]) -> DataFrame:
+    """Add ``new_partition``, the one a keyed producer picks among ``partitions``.
 
-    Records without a key are spread over all partitions by a hash of ``order``, so that reruns agree. Those without a
-    time come first.
+    Records without a key are spread over all partitions by a hash of ``order``, so that reruns agree.
     """
     spread = F.pmod(F.xxhash64(*order), F.lit(partitions)).cast("int")
     routed = kafka_partition(records, "key", partitions, "new_partition")
-    routed = routed.withColumn("new_partition", F.coalesce("new_partition", spread))
+    return routed.withColumn("new_partition", F.coalesce("new_partition", spread))
+
+
+def number_records(routed: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
+    """Give records of :func:`choose_partitions` their ``partition`` and their ``offset`` there, by ``time`` and then ``order``.
+
+    Those without a time come first. ``routed`` is read twice, so pass a stored table if it is costly.
+    """
     hour = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / HOUR_MICROS)
     numbered = blocked_positions(routed, ["new_partition"], F.coalesce(hour, F.lit(-(1 << 62))), [time, *order], "new_offset")
     return numbered.drop("partition", "offset").withColumnsRenamed({"new_partition": "partition", "new_offset": "offset"})
 
 
+def route_records(records: DataFrame, partitions: int, time: str, order: Sequence[str]) -> DataFrame:
+    """Every record with the ``partition`` a keyed producer picks and its ``offset`` there, by ``time`` and then ``order``."""
+    return number_records(choose_partitions(records, partitions, order), time, order)
+
+
 def encode_records(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keyed wire records: key = user id bytes, value = the seven fields as JSON with explicit nulls. ``keep`` names further columns."""
     body = F.struct(

@@ -132,8 +132,10 @@ def produce_events(spark: SparkSession, tables_dir: str, message_limit: int = de
     """
     events = Tables(spark, tables_dir).clean_events()
     wire = batches.encode_records(events, keep=["event_timestamp"])
-    numbered = batches.route_records(wire, 12, "event_timestamp", ["event_id", "value"])
+    order = ["event_id", "value"]
     work = new_work_dir(spark, "produce")
+    batches.choose_partitions(wire, 12, order).write.parquet(f"{work}/routed")  # numbering reads it twice
+    numbered = batches.number_records(spark.read.parquet(f"{work}/routed"), "event_timestamp", order)
     numbered.select(
         "key",
         "value",

@@ -66,6 +66,24 @@ def test_only_the_batch_with_a_large_record_fails(spark, scratch):
         assert sorted(map(str, sent.collect())) == sorted(map(str, records.filter("batch_no <> 3").drop("batch_no").collect()))
 
 
+def test_batches_share_segments_and_are_sent_again_after_a_failure(spark, scratch):
+    class Unsteady(SegmentSender):
+        """Its store takes nothing at the first try of each segment."""
+
+        def _write(self, rows, name):
+            if name not in self.__dict__:
+                self.__dict__[name] = True
+                raise OSError("store unavailable")
+            super()._write(rows, name)
+
+    records = made_up_records(spark, 25_050).withColumn("batch_no", F.floor(F.col("offset") / 100))
+    outcomes = send_batches(records, Unsteady(f"{scratch}/sent"), producer_policy(waits=(0.0,))).collect()
+    assert sorted((r["batch_no"], r["event_count"]) for r in outcomes) == [(b, 100 if b < 250 else 50) for b in range(251)]
+    assert {(r["attempts"], r["ok"], r["error"]) for r in outcomes} == {(2, True, None)}
+    sent = spark.read.schema(TOPIC_SCHEMA).parquet(f"{scratch}/sent")
+    assert len(sent.inputFiles()) == 3 and sent.count() == sent.select("offset").distinct().count() == 25_050
+
+
 def test_kafka_settings(spark):
     read, write = kafka_read_options("broker:1", "t", 7), kafka_write_options("broker:1", "t")
     assert (read["subscribe"], read["startingOffsets"], read["kafka.isolation.level"], read["maxOffsetsPerTrigger"]) == ("t", "earliest", "read_committed", "7")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.jsontext import is_json_object, is_single_json_value, json_reject_reason
 from eventlake.functions.murmur2 import kafka_partition
 from eventlake.functions.numbers import parse_amount
-from eventlake.functions.text import STRIP_CHARS, on_one_line, strip_ws
+from eventlake.functions.text import STRIP_CHARS, is_blank, on_one_line, strip_ws
 from eventlake.functions.timeparse import date_prefix_parts, parse_event_time
 
 JSON_CASES = [
@@ -144,3 +144,9 @@ def test_text_that_closes_the_array_early_is_no_json_value(spark):
 def test_line_breaks_become_one_space_each(spark):
     rows = spark.createDataFrame([("a\r\nb\n\rc",), ("a b",), (None,)], "t string")
     assert [r[0] for r in rows.select(on_one_line(F.col("t"))).collect()] == ["a b  c", "a b", None]
+
+
+def test_blank_is_what_python_strips_to_nothing(spark):
+    texts = ["", *STRIP_CHARS, STRIP_CHARS, "a", " a ", "​", "﻿", "\x00", "᠎", "\n\n]", "😀", "^", "\\"]
+    got = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", is_blank(F.col("t"))).collect()
+    assert {t: b for t, b in got} == {t: not t.strip() for t in texts} | {None: None}
